@@ -14,7 +14,8 @@ import os
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 # CSV settings that round-trip text exactly: RFC 4180 quoting ('"' doubled), no
 # trimming of white space, empty field for null and '""' for the empty string.
@@ -32,6 +33,10 @@ CSV_WRITE_OPTIONS = {
     "lineSep": "\n",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
+# A quoted empty field ('""') is read as this marker and then turned back into '',
+# so the empty string and null (an empty unquoted field) stay apart.
+_EMPTY_MARK = "\u0000empty\u0000"
+
 CSV_READ_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -40,7 +45,7 @@ CSV_READ_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "nullValue": "",
-    "emptyValue": "",
+    "emptyValue": _EMPTY_MARK,
     "encoding": "UTF-8",
     "mode": "FAILFAST",
     "enforceSchema": "false",
@@ -70,7 +75,12 @@ def write_csv_text(df: DataFrame, path: str) -> bool:
 
 def read_csv_text(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Headed CSV read with an explicit schema (no inference); the header must match it."""
-    return spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)
+    df = spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)
+    return df.select(*[
+        F.when(F.col(f.name) == _EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+        if isinstance(f.dataType, StringType) else F.col(f.name)
+        for f in schema.fields
+    ])
 
 
 def export_single_csv(df: DataFrame, folder: str, file_name: str = "result.csv") -> str:
