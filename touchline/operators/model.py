@@ -192,3 +192,18 @@ def build_model(clean_squads: DataFrame, clean_fixtures: DataFrame) -> LeagueMod
         resultatmatch=resultatmatch_table(home),
         statistiquejoueur=statistiquejoueur_table(players),
     )
+
+
+def build_match_model(clean_fixtures: DataFrame) -> LeagueModel:
+    """The model's team, match and result tables from match listings alone (no players)."""
+    spark = clean_fixtures.sparkSession
+    home = keyed_home_matches(clean_fixtures)
+    return LeagueModel(
+        competition=competition_table(clean_fixtures),
+        saison=saison_table(clean_fixtures),
+        equipe=equipe_table(clean_fixtures),
+        joueur=spark.createDataFrame([], schemas.JOUEUR),
+        match=match_table(home),
+        resultatmatch=resultatmatch_table(home),
+        statistiquejoueur=spark.createDataFrame([], schemas.STATISTIQUEJOUEUR),
+    )

@@ -42,3 +42,20 @@ def site_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def league_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """The league seasons followed, with the URL of each league page."""
     return read_parquet(spark, table_path(data_dir, "league_seasons"), schemas.LEAGUE_SEASONS)
+
+
+def read_stream(spark: SparkSession, path: str, schema: StructType, max_files_per_trigger: int | None = None):
+    """A Parquet table as a stream of appended files, oldest file first.
+
+    ``path`` may be a folder of files or a single file; a single file is read
+    through its folder with a file-name filter, since a stream source is a folder.
+    """
+    jvm = spark._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory():
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
