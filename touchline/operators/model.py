@@ -77,13 +77,14 @@ def team_keys(clean_fixtures: DataFrame) -> DataFrame:
     )
 
 
-def equipe_table(clean_fixtures: DataFrame) -> DataFrame:
-    """One team per league, season and exact name."""
+def equipe_table(clean_fixtures: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """One team per league, season and exact name (``carry``: League and/or Season kept too)."""
     return team_keys(clean_fixtures).select(
         team_id(F.col("League"), F.col("Season"), F.col("name")).alias("idequipe"),
         F.col("name").alias("nomequipe"),
         competition_id(F.col("League")).alias("idcompetition"),
         season_id(F.col("Season")).alias("idsaison"),
+        *carry,
     )
 
 
@@ -113,15 +114,15 @@ def _require_known_teams(players: DataFrame, clean_squads: DataFrame, clean_fixt
     return players.filter(check)
 
 
-def joueur_table(keyed: DataFrame) -> DataFrame:
-    return keyed.select("idjoueur", "nomjoueur", "position", "nationalite", "id_equipe")
+def joueur_table(keyed: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    return keyed.select("idjoueur", "nomjoueur", "position", "nationalite", "id_equipe", *carry)
 
 
-def statistiquejoueur_table(keyed: DataFrame) -> DataFrame:
+def statistiquejoueur_table(keyed: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """One statistics row per player; the stats id is the player's id (a 1:1 table)."""
     return keyed.select(
         F.col("idjoueur").alias("idstats"), "idjoueur",
-        "buts", "passesdecisives", "nbmatchesplayed", "cartonsjaunes", "cartonsrouges",
+        "buts", "passesdecisives", "nbmatchesplayed", "cartonsjaunes", "cartonsrouges", *carry,
     )
 
 
@@ -130,7 +131,7 @@ def keyed_home_matches(clean_fixtures: DataFrame) -> DataFrame:
     return with_row_id(clean_fixtures.filter(F.col("venue") == HOME_VENUE), "idmatch_")
 
 
-def match_table(keyed_home: DataFrame) -> DataFrame:
+def match_table(keyed_home: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     league, season = F.col("League"), F.col("Season")
     return keyed_home.select(
         "idmatch_", "date_match", "heure", "round", "venue",
@@ -138,6 +139,7 @@ def match_table(keyed_home: DataFrame) -> DataFrame:
         team_id(league, season, F.col("Opponent")).alias("idteam__away"),
         competition_id(league).alias("id_competition"),
         season_id(season).alias("id_saison"),
+        *carry,
     )
 
 
@@ -152,7 +154,7 @@ def outcome_label(code: Column, opposite: bool = False) -> Column:
     )
 
 
-def resultatmatch_table(keyed_home: DataFrame) -> DataFrame:
+def resultatmatch_table(keyed_home: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Two result rows per match, made in one pass over the home listings."""
     league, season = F.col("League"), F.col("Season")
     home = F.struct(
@@ -171,7 +173,9 @@ def resultatmatch_table(keyed_home: DataFrame) -> DataFrame:
         F.col("butsmarques").alias("butsconcedes"),
         outcome_label(F.col("result"), opposite=True).alias("resultat"),
     )
-    return keyed_home.select(F.inline(F.array(home, away)))
+    return keyed_home.select(*carry, F.inline(F.array(home, away))).select(
+        "idresultat", "idmatch", "idequipe", "butsmarques", "butsconcedes", "resultat", *carry
+    )
 
 
 def natural_key_side(match_id: Column, side: int) -> Column:
