@@ -37,7 +37,8 @@ CELL = r"(?is)<t[dh]\b(" + _ATTRS + r")>(.*?)(?:</t[dh]\s*>|(?=<t[dh]\b)|\z)"
 ANCHOR = r"(?is)<a\b(" + _ATTRS + r")>(.*?)(?:</a\s*>|(?=<a\b)|\z)"
 HREF_PRESENT = r"(?is)(?:\A|\s)href(?:\s*=|\s|\z)"
 HREF_VALUE = r"""(?is)(?:\A|\s)href\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'=<>`]+))"""
-COLSPAN = r"""(?is)(?:\A|\s)colspan\s*=\s*["']?\s*([0-9]+)"""
+# colspan with up to four digits: larger values are clamped to 1000 anyway.
+COLSPAN = r"""(?is)(?:\A|\s)colspan\s*=\s*["']?\s*([0-9]{1,4})"""
 
 # A character reference: decimal, hexadecimal or named, with its semicolon.
 ENTITY = r"&(?:#[0-9]{1,7}|#[xX][0-9a-fA-F]{1,6}|[A-Za-z][A-Za-z0-9]{0,31});"
@@ -143,21 +144,51 @@ def anchors(markup: Column) -> Column:
     return F.zip_with(attrs, bodies, one)
 
 
-def _cell_values(row_markup: Column) -> Column:
+_OPEN_TAIL = r"^" + _ATTRS + r">"
+
+
+def _pieces_after(markup: Column, open_tag: str, close_tags: str) -> Column:
+    """The content of every element opened by ``open_tag``, in document order.
+
+    The markup is split at each opening tag (a linear scan); each piece loses its
+    tag's attributes and everything from the first closing tag in ``close_tags``
+    on.  An element without a closing tag ends where the next one opens.
+    """
+    pieces = F.split(markup, r"(?i)<" + open_tag + r"\b", -1)
+    pieces = F.slice(pieces, 2, F.greatest(F.size(pieces) - 1, F.lit(0)))
+    cut = r"(?is)</(?:" + close_tags + r")\b.*\z"
+    return F.transform(pieces, lambda x: F.regexp_replace(F.regexp_replace(x, _OPEN_TAIL, ""), cut, ""))
+
+
+def table_markups(markup: Column) -> Column:
+    """The inner markup of every table (pass markup from :func:`visible_markup`)."""
+    return _pieces_after(markup, "table", "table")
+
+
+def row_markups(table_markup: Column) -> Column:
+    """The inner markup of every row of one table."""
+    return _pieces_after(table_markup, "tr", "tr|thead|tbody|tfoot|table")
+
+
+def cell_values(row_markup: Column) -> Column:
     """Values of one table row by column: a cell spanning k columns fills k slots.
 
     An empty cell gives null.
     """
-    attrs = F.regexp_extract_all(row_markup, F.lit(CELL), 1)
-    bodies = F.regexp_extract_all(row_markup, F.lit(CELL), 2)
+    pieces = F.split(row_markup, r"(?i)<t[dh]\b", -1)
+    pieces = F.slice(pieces, 2, F.greatest(F.size(pieces) - 1, F.lit(0)))
 
-    def one(a: Column, b: Column) -> Column:
-        span = F.coalesce(F.regexp_extract(a, COLSPAN, 1).try_cast("int"), F.lit(1))
-        span = F.least(F.greatest(span, F.lit(1)), F.lit(1000))
-        value = F.nullif(text_content(b), F.lit(""))
-        return F.array_repeat(value, span)
+    def one(x: Column) -> Column:
+        attrs = F.regexp_extract(x, r"^(" + _ATTRS + r")>", 1)
+        body = F.regexp_replace(F.regexp_replace(x, _OPEN_TAIL, ""), r"(?is)</t[dh]\b.*\z", "")
+        # Only cells that carry a colspan pay for parsing it; the digits are bounded
+        # by the pattern, so a plain cast cannot fail.
+        span = F.when(attrs.rlike(COLSPAN), F.regexp_extract(attrs, COLSPAN, 1).cast("int"))
+        span = F.least(F.greatest(F.coalesce(span, F.lit(1)), F.lit(1)), F.lit(1000))
+        value = F.nullif(text_content(body), F.lit(""))
+        return F.when(span > 1, F.array_repeat(value, span)).otherwise(F.array(value))
 
-    return F.flatten(F.zip_with(attrs, bodies, one))
+    return F.flatten(F.transform(pieces, one))
 
 
 def tables(markup: Column) -> Column:
@@ -165,17 +196,12 @@ def tables(markup: Column) -> Column:
 
     Pass markup from :func:`visible_markup` so hidden tables are left out.
     """
-    return F.transform(
-        F.regexp_extract_all(markup, F.lit(TABLE), 1),
-        lambda t: F.transform(F.regexp_extract_all(t, F.lit(ROW), 1), _cell_values),
-    )
+    return F.transform(table_markups(markup), lambda t: F.transform(row_markups(t), cell_values))
 
 
 def header_row_counts(markup: Column) -> Column:
     """For every table, the number of rows inside its <thead> (0 without one)."""
     return F.transform(
-        F.regexp_extract_all(markup, F.lit(TABLE), 1),
-        lambda t: F.size(
-            F.regexp_extract_all(F.regexp_extract(t, THEAD, 1), F.lit(ROW), 1)
-        ),
+        table_markups(markup),
+        lambda t: F.size(row_markups(F.regexp_extract(t, THEAD, 1))),
     )
