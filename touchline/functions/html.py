@@ -3,8 +3,10 @@
 A page is handled as one string column.  Markup that is not part of the document
 text (comments, scripts, styles) is removed first, in document order, so a
 ``<table>`` mentioned inside a script or a table inside a comment never counts.
-Anchors and tables are then found with regular expressions and turned into arrays,
-so extracting a page is a projection: no shuffle and no Python worker.
+Anchors are then matched with one regular expression; tables, rows and cells are
+found by splitting at their opening tags and cutting each piece at its closing tag
+(linear scans).  The results are arrays, so extracting a page is a projection: no
+shuffle and no Python worker.
 
 Cell and anchor text follows the browser's text content: tags removed, character
 references decoded, surrounding white space removed.  Supported structure: table
@@ -30,10 +32,7 @@ HIDDEN_MARKUP = (
     r"|<style\b" + _ATTRS + r">.*?(?:</style\s*>|\z)"
 )
 ANY_TAG = r"<" + _ATTRS + r">"
-TABLE = r"(?is)<table\b" + _ATTRS + r">(.*?)(?:</table\s*>|\z)"
 THEAD = r"(?is)<thead\b" + _ATTRS + r">(.*?)(?:</thead\s*>|(?=<tbody\b)|\z)"
-ROW = r"(?is)<tr\b" + _ATTRS + r">(.*?)(?:</tr\s*>|(?=<tr\b)|(?=</t(?:head|body|foot)\b)|\z)"
-CELL = r"(?is)<t[dh]\b(" + _ATTRS + r")>(.*?)(?:</t[dh]\s*>|(?=<t[dh]\b)|\z)"
 ANCHOR = r"(?is)<a\b(" + _ATTRS + r")>(.*?)(?:</a\s*>|(?=<a\b)|\z)"
 HREF_PRESENT = r"(?is)(?:\A|\s)href(?:\s*=|\s|\z)"
 HREF_VALUE = r"""(?is)(?:\A|\s)href\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'=<>`]+))"""
