@@ -34,6 +34,7 @@ from __future__ import annotations
 import os
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -104,10 +105,8 @@ def _merged_rows(spark: SparkSession, store_dir: str, name: str, schema, batch:
     return latest_fetch_rows(new)
 
 
-def _model_of_league_seasons(clean_s: DataFrame, clean_f: DataFrame) -> dict[str, DataFrame]:
+def _model_of_league_seasons(clean_f: DataFrame, players: DataFrame, home: DataFrame) -> dict[str, DataFrame]:
     """The partitioned model tables, each with its League and Season columns."""
-    players = keyed_players(clean_s)
-    home = keyed_home_matches(clean_f)
     carry = tuple(PARTITION)
     return {
         "equipe": equipe_table(clean_f, carry),
@@ -135,10 +134,16 @@ def merge_staging_batch(spark: SparkSession, squad_batch: DataFrame, fixture_bat
     fixtures = merged["fixture_rows"].drop(BATCH_COL)
     validate_staging(squads, fixtures)
 
-    clean_s, clean_f = clean_squad_rows(squads), clean_fixture_rows(fixtures)
-    for name, df in _model_of_league_seasons(clean_s, clean_f).items():
-        typed = [F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.MODEL_TABLES[name].fields]
-        _write_partitions(df.select(*typed, *PARTITION), _model_path(store_dir, name))
+    clean_f = clean_fixture_rows(fixtures).persist(StorageLevel.MEMORY_AND_DISK)
+    players = keyed_players(clean_squad_rows(squads)).persist(StorageLevel.MEMORY_AND_DISK)
+    home = keyed_home_matches(clean_f).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        for name, df in _model_of_league_seasons(clean_f, players, home).items():
+            typed = [F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.MODEL_TABLES[name].fields]
+            _write_partitions(df.select(*typed, *PARTITION), _model_path(store_dir, name))
+    finally:
+        for df in (home, players, clean_f):
+            df.unpersist()
     for name in ("squad_rows", "fixture_rows"):
         _write_partitions(merged[name], _staging_path(store_dir, name))
 
