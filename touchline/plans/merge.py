@@ -37,11 +37,10 @@ from functools import reduce
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from touchline import schemas
 from touchline.operators.cleaning import clean_fixture_rows, clean_squad_rows
-from touchline.operators.fetches import latest_fetch_rows
 from touchline.operators.joins import bounded_broadcast
 from touchline.operators.keys import competition_id, season_id
 from touchline.operators.model import (
@@ -56,25 +55,18 @@ from touchline.operators.model import (
 )
 from touchline.plans.load import validate_staging
 from touchline.session import new_scratch_dir
-
-PARTITION = ["League", "Season"]
-BATCH_COL = "_batch_id"
-PARTITION_FIELDS = [StructField(c, StringType(), True) for c in PARTITION]
-
-
-def _stored_staging_schema(schema: StructType) -> StructType:
-    return StructType(schema.fields + [StructField(BATCH_COL, LongType(), True)])
-
+from touchline.sources.partitioned import (
+    BATCH_COL,
+    PARTITION,
+    merged_newest_fetches,
+    tagged_schema,
+    with_partition_columns,
+    write_partitions,
+)
 
 def _stored_model_schema(name: str) -> StructType:
-    fields = schemas.MODEL_TABLES[name].fields
-    return StructType(fields + (PARTITION_FIELDS if name not in ("competition", "saison") else []))
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    """Whether a partitioned table exists; partitions appear only when their write commits."""
-    p = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
+    schema = schemas.MODEL_TABLES[name]
+    return schema if name in ("competition", "saison") else with_partition_columns(schema)
 
 
 def _staging_path(store_dir: str, name: str) -> str:
@@ -85,26 +77,6 @@ def _model_path(store_dir: str, name: str) -> str:
     return os.path.join(store_dir, "model", name)
 
 
-def _write_partitions(df: DataFrame, path: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*PARTITION).parquet(path))
-
-
-def _merged_rows(spark: SparkSession, store_dir: str, name: str, schema, batch: DataFrame,
-                 batch_id: int, touched: DataFrame) -> DataFrame:
-    new = batch.select(*schema.fieldNames()).withColumn(BATCH_COL, F.lit(batch_id).cast("long"))
-    path = _staging_path(store_dir, name)
-    if _exists(spark, path):
-        stored = (
-            spark.read.schema(_stored_staging_schema(schema)).parquet(path)
-            .join(touched, on=PARTITION, how="left_semi")
-            .filter(F.col(BATCH_COL) != batch_id)
-            .select(*schema.fieldNames(), BATCH_COL)
-        )
-        new = stored.unionByName(new)
-    return latest_fetch_rows(new)
-
-
 def _model_of_league_seasons(clean_f: DataFrame, players: DataFrame, home: DataFrame) -> dict[str, DataFrame]:
     """The partitioned model tables, each with its League and Season columns."""
     carry = tuple(PARTITION)
@@ -128,8 +100,8 @@ def merge_staging_batch(spark: SparkSession, squad_batch: DataFrame, fixture_bat
     for name, schema, batch in (("squad_rows", schemas.SQUAD_ROWS, squad_batch),
                                 ("fixture_rows", schemas.FIXTURE_ROWS, fixture_batch)):
         path = os.path.join(scratch, name)
-        _merged_rows(spark, store_dir, name, schema, batch, batch_id, touched).write.parquet(path)
-        merged[name] = spark.read.schema(_stored_staging_schema(schema)).parquet(path)
+        merged_newest_fetches(spark, _staging_path(store_dir, name), schema, batch, batch_id, touched).write.parquet(path)
+        merged[name] = spark.read.schema(tagged_schema(schema)).parquet(path)
     squads = merged["squad_rows"].drop(BATCH_COL)
     fixtures = merged["fixture_rows"].drop(BATCH_COL)
     validate_staging(squads, fixtures)
@@ -140,12 +112,12 @@ def merge_staging_batch(spark: SparkSession, squad_batch: DataFrame, fixture_bat
     try:
         for name, df in _model_of_league_seasons(clean_f, players, home).items():
             typed = [F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.MODEL_TABLES[name].fields]
-            _write_partitions(df.select(*typed, *PARTITION), _model_path(store_dir, name))
+            write_partitions(df.select(*typed, *PARTITION), _model_path(store_dir, name))
     finally:
         for df in (home, players, clean_f):
             df.unpersist()
     for name in ("squad_rows", "fixture_rows"):
-        _write_partitions(merged[name], _staging_path(store_dir, name))
+        write_partitions(merged[name], _staging_path(store_dir, name))
 
     teams = spark.read.schema(_stored_model_schema("equipe")).parquet(_model_path(store_dir, "equipe"))
     seasons_dim = teams.select("League", "Season").distinct()
