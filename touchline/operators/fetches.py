@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.html import strip_edges, visible_markup
-from touchline.operators.joins import bounded_broadcast
+from touchline.operators.joins import bounded_broadcast, spread
 from touchline.schemas import TEAM_SEASON
 
 
@@ -27,6 +27,7 @@ def latest_fetch_times(staging: DataFrame, keys: list[str] = TEAM_SEASON,
 def latest_fetch_rows(staging: DataFrame, keys: list[str] = TEAM_SEASON,
                       time_col: str = "ScrapedAt") -> DataFrame:
     """Rows of ``staging`` that belong to the newest fetch of their team season."""
+    staging = spread(staging)
     latest = bounded_broadcast(latest_fetch_times(staging, keys, time_col))
     return staging.join(latest, on=[*keys, time_col], how="left_semi").select(*staging.columns)
 
@@ -74,6 +75,6 @@ def page_fetch_errors(pages: DataFrame) -> DataFrame:
         .when(~visible_markup(html).rlike(r"(?i)<table\b"), F.lit("no_table"))
     )
     return (
-        pages.select("page_id", "url", "fetched_at", "http_status", reason.alias("reason"))
+        spread(pages).select("page_id", "url", "fetched_at", "http_status", reason.alias("reason"))
         .filter(F.col("reason").isNotNull())
     )

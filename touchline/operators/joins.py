@@ -26,3 +26,20 @@ def bounded_broadcast(small: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS)
     small = small.persist()
     n = small.limit(max_rows + 1).count()
     return F.broadcast(small) if n <= max_rows else small
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` dealt evenly over all cores when it has fewer partitions than cores.
+
+    Large tables arrive in many file splits and are returned as they are; a small
+    file (one row group, one task) is spread before expensive per-row work, such as
+    parsing pages, so that work runs on every core.  Rows are dealt round-robin, not
+    by a key, so a hot key cannot land in one partition.  Streams are returned as they
+    are (each micro-batch keeps the parallelism of its files).
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
