@@ -19,7 +19,8 @@ from touchline.operators import reports
 from touchline.plans import analysis_jobs, model_jobs, report_jobs
 from touchline.plans import duckdb_sql as sql
 from touchline.sources import tables as src
-from touchline.sources.sinks import export_single_csv, read_csv_text, write_csv_text
+from touchline.operators.cleaning import drop_all_null_columns
+from touchline.sources.sinks import export_single_csv, read_csv_text, read_staging_csv, write_csv_text
 
 
 @pytest.fixture(params=["small", "odd"])
@@ -136,3 +137,22 @@ def test_mirrored_listing_conflicts(spark):
     )
     got = {(r.home_team, r.away_team): r.conflict for r in reports.mirrored_listing_conflicts(df).collect()}
     assert got == {("Cedar", "Dune"): "score", ("Elm", "Fir United"): "outcome"}
+
+
+def test_staging_csv_with_padded_header(spark):
+    # A made-up staging file from another tool: padded header names, a missing column, an extra one.
+    folder = tempfile.mkdtemp(prefix="csv-header-")
+    with open(os.path.join(folder, "rows.csv"), "w", encoding="utf-8") as fh:
+        fh.write("Player, Nation ,Pos,Age,Extra,Team,League,Season,ScrapedAt\n")
+        fh.write('Ana Díaz,es ESP,"FW,MF",24,x,Alder,L1,2024-2025,2024-10-01T12:00:00\n')
+    rows = read_staging_csv(spark, folder, schemas.SQUAD_ROWS).collect()
+    assert len(rows) == 1
+    r = rows[0]
+    assert (r.Player, r.Nation, r.Pos, r.Age, r.Team) == ("Ana Díaz", "es ESP", "FW,MF", "24", "Alder")
+    assert r.Performance_Gls is None and r.ScrapedAt == datetime(2024, 10, 1, 12, 0, 0)
+
+
+def test_drop_all_null_columns(spark):
+    df = spark.createDataFrame([(1, None, "a"), (2, None, None)], "x int, y string, z string")
+    assert drop_all_null_columns(df).columns == ["x", "z"]
+    assert drop_all_null_columns(df, keep=("y",)).columns == ["x", "y", "z"]

@@ -158,3 +158,16 @@ def kept_fixture_rows_raw(fixture_rows: DataFrame) -> DataFrame:
 def kept_squad_rows_raw(squad_rows: DataFrame) -> DataFrame:
     """Latest-fetch player rows that cleaning keeps, still as text."""
     return latest_fetch_rows(squad_rows).filter(squad_row_kept())
+
+
+def drop_all_null_columns(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``df`` without the columns that are null in every row (``keep`` always stays).
+
+    One aggregate pass counts the non-null values of every column; only the column
+    names reach the driver.
+    """
+    if not df.columns:
+        return df
+    counts = df.agg(*[F.count(F.col(f"`{c}`")).alias(f"_{i}") for i, c in enumerate(df.columns)]).first()
+    kept = [c for i, c in enumerate(df.columns) if c in keep or counts[f"_{i}"] > 0]
+    return df.select(*[F.col(f"`{c}`") for c in kept])

@@ -83,6 +83,28 @@ def read_csv_text(spark: SparkSession, path: str, schema: StructType) -> DataFra
     ])
 
 
+def read_staging_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Staging rows from headed CSV written by another tool, matched to ``schema`` by name.
+
+    Every field is read as text (no inference); header names lose surrounding white
+    space (' Nation ' is Nation); columns are matched by exact name, a schema column
+    missing from the file is null, extra file columns are ignored; non-text columns
+    are then cast (a malformed value fails the read under ANSI casting).
+    """
+    raw = spark.read.options(**{**CSV_READ_OPTIONS, "enforceSchema": "true"}).option("inferSchema", "false").csv(path)
+    raw = raw.toDF(*[c.strip() for c in raw.columns])
+    present = set(raw.columns)
+    cols = []
+    for f in schema.fields:
+        if f.name in present:
+            c = F.col(f"`{f.name}`")
+            c = F.when(c == _EMPTY_MARK, F.lit("")).otherwise(c)
+            cols.append((c if isinstance(f.dataType, StringType) else c.cast(f.dataType)).alias(f.name))
+        else:
+            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
+    return raw.select(*cols)
+
+
 def export_single_csv(df: DataFrame, folder: str, file_name: str = "result.csv") -> str:
     """Write a result as one CSV file in its row order and return the file's path.
 
