@@ -9,6 +9,10 @@ splits skewed partitions.
 
 from __future__ import annotations
 
+import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,13 +21,40 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
+_SCOPES = threading.local()
+
+
+@contextmanager
+def released_after() -> Iterator[None]:
+    """Unpersist, on leaving the block, every frame :func:`bounded_broadcast` cached in it.
+
+    For jobs that finish their work inside the block (a load, one micro-batch of a
+    stream), so a long-running session does not collect cached frames.
+    """
+    stack = getattr(_SCOPES, "stack", None)
+    if stack is None:
+        stack = _SCOPES.stack = []
+    frames: list[DataFrame] = []
+    stack.append(frames)
+    try:
+        yield
+    finally:
+        stack.pop()
+        for df in frames:
+            df.unpersist()
+
+
 def bounded_broadcast(small: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """``small`` marked for broadcast when it has at most ``max_rows`` rows.
 
     The frame is persisted before counting, so the count and the join read it once.
-    Lost cached blocks are recomputed from lineage.
+    Lost cached blocks are recomputed from lineage.  Inside :func:`released_after`
+    the cached frame is released when the block ends.
     """
     small = small.persist()
+    stack = getattr(_SCOPES, "stack", None)
+    if stack:
+        stack[-1].append(small)
     n = small.limit(max_rows + 1).count()
     return F.broadcast(small) if n <= max_rows else small
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from touchline import schemas
 from touchline.operators.audits import load_failures
+from touchline.operators.joins import released_after
 from touchline.operators.cleaning import clean_fixture_rows, clean_squad_rows
 from touchline.operators.model import (
     competition_table,
@@ -54,6 +55,13 @@ def load_league_model(spark: SparkSession, squad_rows: DataFrame, fixture_rows:
     written when validation fails.  The seven writes are not one transaction;
     rerunning after a stop rewrites all of them with the same rows and ids.
     """
+    with released_after():
+        _validate_and_write(squad_rows, fixture_rows, model_dir, placeholder_stats)
+    return stored_table_rows(spark, model_dir)
+
+
+def _validate_and_write(squad_rows: DataFrame, fixture_rows: DataFrame, model_dir: str,
+                        placeholder_stats: bool) -> None:
     validate_staging(squad_rows, fixture_rows)
     clean_s = clean_squad_rows(squad_rows, placeholder_stats=placeholder_stats)
     clean_f = clean_fixture_rows(fixture_rows).persist(StorageLevel.MEMORY_AND_DISK)
@@ -74,7 +82,6 @@ def load_league_model(spark: SparkSession, squad_rows: DataFrame, fixture_rows:
     finally:
         for df in (home, players, clean_f):
             df.unpersist()
-    return stored_table_rows(spark, model_dir)
 
 
 def stored_table_rows(spark: SparkSession, model_dir: str, names=tuple(schemas.MODEL_TABLES)) -> DataFrame:
