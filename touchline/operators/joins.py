@@ -28,8 +28,10 @@ _SCOPES = threading.local()
 def released_after() -> Iterator[None]:
     """Unpersist, on leaving the block, every frame :func:`bounded_broadcast` cached in it.
 
-    For jobs that finish their work inside the block (a load, one micro-batch of a
-    stream), so a long-running session does not collect cached frames.
+    For loops whose every pass plans new frames (one micro-batch of a stream, one
+    batch merge), so a long-running session does not collect cached frames.  One-off
+    jobs need no scope: persisting an identical plan again reuses its cache entry,
+    and later jobs over the same tables read it.
     """
     stack = getattr(_SCOPES, "stack", None)
     if stack is None:
