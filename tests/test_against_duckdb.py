@@ -43,6 +43,7 @@ CASES = {
     "best_defences_one_team": (aj.best_defences_one_team, sql.BEST_DEFENCES_ONE_TEAM_SQL, True),
     "top_scorer_per_team_one_team": (aj.top_scorer_per_team_one_team, sql.TOP_SCORER_PER_TEAM_ONE_TEAM_SQL, True),
     "matches_played_one_team": (aj.matches_played_one_team, sql.MATCHES_PLAYED_ONE_TEAM_SQL, True),
+    "home_away_standings": (aj.home_away_standings, sql.HOME_AWAY_STANDINGS_SQL, True),
 }
 
 

@@ -106,6 +106,13 @@ def test_team_analyses(model):
     assert spark_rows(A.matches_played(model)) == [("Alder", 2), ("Cedar", 2), ("O'Birch", 2)]
 
 
+def test_home_away_standings(model):
+    assert spark_rows(A.home_away_standings(model)) == [
+        ("Alder", "home", 1, 0, 0, 3, 4, 1), ("Alder", "away", 1, 0, 0, 3, 2, 0),
+        ("Cedar", "home", 0, 0, 1, 0, 0, 2), ("Cedar", "away", 0, 1, 0, 1, 1, 1),
+        ("O'Birch", "home", 0, 1, 0, 1, 1, 1), ("O'Birch", "away", 0, 0, 1, 0, 1, 4)]
+
+
 def test_top_scorer_per_team(spark, model):
     assert spark_rows(A.top_scorer_per_team(model)) == [("Alder", "Ana", 3), ("Alder", "Bo", 3), ("O'Birch", "Di", 2)]
     assert spark_rows(A.top_scorer_per_team(model, "O'Birch")) == [("O'Birch", "Di", 2)]

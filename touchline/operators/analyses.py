@@ -219,3 +219,23 @@ def top_scorer_per_team(model: LeagueModel, team: str | None = None) -> DataFram
 def team_list(model: LeagueModel) -> DataFrame:
     """Distinct team names, ascending: the choices of the team filter."""
     return model.equipe.select("nomequipe").distinct().orderBy(_asc("nomequipe"))
+
+
+def home_away_standings(model: LeagueModel, team: str | None = None) -> DataFrame:
+    """Wins, draws, losses, points and goals per team name, split into home and away results.
+
+    A result row is the home side's when its team is the match's home team.
+    """
+    sides = model.match.select(F.col("idmatch_").alias("idmatch"), "idteamhome")
+    rows = team_results(model, team).join(sides, on="idmatch", how="inner").withColumn(
+        "side", F.when(F.col("idequipe") == F.col("idteamhome"), F.lit("home")).otherwise(F.lit("away"))
+    )
+    return (
+        rows.groupBy("nomequipe", "side")
+        .agg(
+            *_record(F.col("resultat")),
+            F.sum("butsmarques").cast("long").alias("buts_marques"),
+            F.sum("butsconcedes").cast("long").alias("buts_concedes"),
+        )
+        .orderBy(_asc("nomequipe"), F.col("side").desc())
+    )

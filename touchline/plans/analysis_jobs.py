@@ -118,3 +118,8 @@ def top_scorer_per_team_one_team(spark: SparkSession, data_dir: str, team: str =
 
 def matches_played_one_team(spark: SparkSession, data_dir: str, team: str = DEFAULT_TEAM) -> DataFrame:
     return matches_played(spark, data_dir, team)
+
+
+def home_away_standings(spark: SparkSession, data_dir: str, team: str | None = None) -> DataFrame:
+    """Standings per team name split into home and away results."""
+    return A.home_away_standings(stored_model(spark, data_dir), team)

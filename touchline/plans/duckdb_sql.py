@@ -56,11 +56,13 @@ clean_s AS (
 home AS (SELECT *, row_number() OVER () AS match_no FROM clean_f WHERE venue = 'Home'),
 results AS (
     SELECT match_no, League, Season, Team AS nomequipe, butsmarques, butsconcedes,
-           CASE result WHEN 'W' THEN 'Victoire' WHEN 'D' THEN 'Nul' WHEN 'L' THEN 'Défaite' END AS resultat
+           CASE result WHEN 'W' THEN 'Victoire' WHEN 'D' THEN 'Nul' WHEN 'L' THEN 'Défaite' END AS resultat,
+           'home' AS side
     FROM home
     UNION ALL
     SELECT match_no, League, Season, Opponent, butsconcedes, butsmarques,
-           CASE result WHEN 'W' THEN 'Défaite' WHEN 'D' THEN 'Nul' WHEN 'L' THEN 'Victoire' END
+           CASE result WHEN 'W' THEN 'Défaite' WHEN 'D' THEN 'Nul' WHEN 'L' THEN 'Victoire' END,
+           CASE WHEN Opponent = Team THEN 'home' ELSE 'away' END
     FROM home
 ),
 teams AS (
@@ -322,3 +324,15 @@ SELECT page_id, url, fetched_at, http_status, reason FROM (
 WHERE reason IS NOT NULL"""
 
 RESULT_CSV_EXPORT_SQL = STANDINGS_SQL
+
+HOME_AWAY_STANDINGS_SQL = _CLEAN + """
+SELECT nomequipe, side,
+       count(*) FILTER (WHERE resultat = 'Victoire')::BIGINT AS victoires,
+       count(*) FILTER (WHERE resultat = 'Nul')::BIGINT AS nuls,
+       count(*) FILTER (WHERE resultat = 'Défaite')::BIGINT AS defaites,
+       (3 * count(*) FILTER (WHERE resultat = 'Victoire') + count(*) FILTER (WHERE resultat = 'Nul'))::BIGINT
+           AS points,
+       sum(butsmarques)::BIGINT AS buts_marques, sum(butsconcedes)::BIGINT AS buts_concedes
+FROM results
+GROUP BY nomequipe, side
+ORDER BY nomequipe, side DESC"""
