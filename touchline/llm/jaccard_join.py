@@ -48,7 +48,7 @@ def shingle_sets(texts: pa.Array, size: int = SHINGLE_WORDS) -> list[np.ndarray]
     """
     words, offsets = words_of(texts, lower_ascii())
     coded = words.dictionary_encode()
-    names = np.array([xxhash.xxh3_64_intdigest(w) for w in coded.dictionary.cast(pa.large_binary()).to_pylist()], np.uint64)
+    names = np.array([xxhash.xxh3_64_intdigest(w) for w in coded.dictionary.to_numpy(zero_copy_only=False)], np.uint64)
     x = names[coded.indices.to_numpy(zero_copy_only=False)] if len(names) else np.zeros(0, np.uint64)
 
     def roll(parts: list[np.ndarray]) -> np.ndarray:

@@ -13,10 +13,10 @@ checkpoint bit offsets as 64-bit numbers, and the data.
 
 from __future__ import annotations
 
+import os
 import struct
 import zlib
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -45,14 +45,15 @@ class WordEncoder:
     """
 
     def __init__(self, path: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark's tasks use all cores already
         from tokenizers import Tokenizer
 
         self._library = Tokenizer.from_file(path)
         self.size = self._library.get_vocab_size(with_added_tokens=True)
         self.dtype = np.uint16 if self.size <= 1 << 16 else np.uint32
         self._forget()
-        probe = "a b\tc\n"
-        if self._ids([probe])[0] != list(chain(*self._ids(probe.split()))):
+        ids = lambda text: self._library.encode(text, add_special_tokens=False).ids
+        if ids("a b\tc\n") != ids("a") + ids("b") + ids("c"):
             raise ValueError(f"{path} keeps white space in its tokens")
 
     @classmethod
@@ -67,21 +68,21 @@ class WordEncoder:
         self._known: dict[str, int] = {}
         self._flat, self._ends = np.zeros(0, self.dtype), np.zeros(0, np.int64)
 
-    def _ids(self, words: list[str]) -> list[list[int]]:
-        return [e.ids for e in self._library.encode_batch_fast(words, add_special_tokens=False)]
-
     def _learn(self, words: list[str]) -> None:
-        ids = self._ids(words)
-        ends = np.cumsum([len(x) for x in ids], dtype=np.int64) + len(self._flat)
+        """Encode words in one call that also says which word each id belongs to."""
+        if not words:
+            return
+        found = self._library.encode(words, is_pretokenized=True, add_special_tokens=False)
+        counts = np.bincount(np.array(found.word_ids, np.int64), minlength=len(words))
         self._known.update(zip(words, range(len(self._ends), len(self._ends) + len(words)), strict=True))
-        self._flat = np.concatenate([self._flat, np.fromiter(chain.from_iterable(ids), self.dtype)])
-        self._ends = np.concatenate([self._ends, ends])
+        self._ends = np.concatenate([self._ends, np.cumsum(counts) + len(self._flat)])
+        self._flat = np.concatenate([self._flat, np.array(found.ids, self.dtype)])
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, each followed by ``end_id``, and the ``len + 1`` offsets."""
         words, offsets = words_of(texts)
         coded = words.dictionary_encode()
-        names = coded.dictionary.to_pylist()
+        names = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self._known) + len(names) > KNOWN_WORDS:
             self._forget()
         self._learn([w for w in names if w not in self._known])
