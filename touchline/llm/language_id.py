@@ -19,9 +19,11 @@ from pyspark.sql import functions as F
 
 from touchline.llm.held_out import sample_rank
 from touchline.llm.text_arrays import bounded_slices, text_bytes
+from touchline.session import scratch_root
 
 PROFILE_SIZE = 300
 TEXTS_PER_LANGUAGE = 2000
+BROADCAST_LANGUAGES = 10_000
 UNDETERMINED = "und"
 
 
@@ -71,9 +73,12 @@ def learn_profiles(labelled: DataFrame, id_col: str = "doc_id", text_col: str =
     Each language is learned from about ``texts_per_language`` whole texts, drawn by a
     hash of the id; a language with fewer uses them all.  Null texts add nothing.
     """
+    scratch_root(labelled.sparkSession)
     rows = labelled.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
-    rows = rows.filter("lang IS NOT NULL AND text IS NOT NULL")
-    shares = rows.groupBy("lang").agg((F.lit(float(texts_per_language)) / F.count("*")).alias("share"))
+    shares = rows.filter("lang IS NOT NULL").groupBy("lang").agg(
+        (F.lit(float(texts_per_language)) / F.count("*")).alias("share")).checkpoint()
+    if shares.count() <= BROADCAST_LANGUAGES:  # beyond it, texts are shuffled by language
+        shares = F.broadcast(shares)
     drawn = rows.join(shares, "lang").filter(sample_rank(F.col("id")) < F.col("share")).select("lang", "text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
