@@ -34,6 +34,7 @@ from touchline.session import scratch_root
 SHINGLE_WORDS = 5
 THRESHOLD_PERCENT = 75
 BUCKET_SHINGLES = 4_000_000
+PACK_SHINGLES = 2_000_000
 BLOCK_CLASSES = 1024
 COMMON_SHARE = 0.01
 COMMON_LEVEL = 127
@@ -87,38 +88,46 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _deal(buckets: int, common: np.ndarray):
-    """Map step that sends every class's shingles to buckets, packed by batch.
+    """Map step that sends every class's shingles to buckets, packed by the million.
 
     A shingle of the ``common`` list, found in more than one in a hundred documents, would
     overfill its bucket; it goes to an extra bucket chosen by class instead.
     """
 
+    def pack(sets: dict[int, np.ndarray]) -> pa.RecordBatch:
+        classes, n = np.array(list(sets), np.int64), np.array([len(s) for s in sets.values()], np.int64)
+        shingles, owner = np.concatenate(list(sets.values())), np.repeat(np.arange(len(n), dtype=np.uint32), n)
+        bucket = ((shingles >> np.uint64(40)) % np.uint64(buckets)).astype(np.uint32)
+        if len(common):
+            at = np.minimum(np.searchsorted(common, shingles), len(common) - 1)
+            often = common[at] == shingles
+            bucket[often] = buckets + classes[owner[often]] % buckets
+        order = np.argsort(bucket, kind="stable")
+        edges = np.searchsorted(bucket[order], np.arange(2 * buckets + 1))
+        rows = []
+        for k in np.flatnonzero(np.diff(edges)):
+            part = order[edges[k]: edges[k + 1]]
+            who, count = np.unique(owner[part], return_counts=True)
+            rows.append({
+                "bucket": int(k), "class": classes[who].tobytes(), "n": n[who].astype(np.uint32).tobytes(),
+                "count": count.astype(np.uint32).tobytes(), "low": shingles[part].astype(np.uint32).tobytes(),
+                "high": (shingles[part] >> np.uint64(32)).astype(np.uint8).tobytes()})
+        return pa.RecordBatch.from_pylist(rows, schema=pa.schema(
+            [("bucket", pa.int32()), *((c, pa.binary()) for c in ("class", "n", "count", "low", "high"))]))
+
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sets: dict[int, np.ndarray] = {}
+        held = 0
         for batch in batches:
-            sets: dict[int, np.ndarray] = {}
             for a, b in bounded_slices(batch[0]):
-                sets.update((_class_of(s), s) for s in shingle_sets(batch[0][a:b]) if len(s))
-            if not sets:
-                continue
-            classes, n = np.array(list(sets), np.int64), np.array([len(s) for s in sets.values()], np.int64)
-            shingles, owner = np.concatenate(list(sets.values())), np.repeat(np.arange(len(n)), n)
-            bucket = ((shingles >> np.uint64(40)) % np.uint64(buckets)).astype(np.int64)
-            if len(common):
-                at = np.minimum(np.searchsorted(common, shingles), len(common) - 1)
-                often = common[at] == shingles
-                bucket[often] = buckets + classes[owner[often]] % buckets
-            order = np.argsort(bucket.astype(np.uint32), kind="stable")
-            edges = np.searchsorted(bucket[order], np.arange(2 * buckets + 1))
-            rows = []
-            for k in np.flatnonzero(np.diff(edges)):
-                part = order[edges[k]: edges[k + 1]]
-                who, count = np.unique(owner[part], return_counts=True)
-                rows.append({
-                    "bucket": int(k), "class": classes[who].tobytes(), "n": n[who].astype(np.uint32).tobytes(),
-                    "count": count.astype(np.uint32).tobytes(), "low": shingles[part].astype(np.uint32).tobytes(),
-                    "high": (shingles[part] >> np.uint64(32)).astype(np.uint8).tobytes()})
-            yield pa.RecordBatch.from_pylist(rows, schema=pa.schema(
-                [("bucket", pa.int32()), *((c, pa.binary()) for c in ("class", "n", "count", "low", "high"))]))
+                found = {_class_of(s): s for s in shingle_sets(batch[0][a:b]) if len(s)}
+                held += sum(len(s) for c, s in found.items() if c not in sets)
+                sets.update(found)
+                if held >= PACK_SHINGLES:
+                    yield pack(sets)
+                    sets, held = {}, 0
+        if sets:
+            yield pack(sets)
 
     return deal
 

@@ -31,7 +31,7 @@ from touchline.llm.text_arrays import bounded_slices, gather_ranges, words_of
 MAGIC = b"HUFFIDS1"
 BLOCK_BYTES = 1 << 20
 FILE_IDS = 32 << 20
-KNOWN_WORDS = 600_000
+KNOWN_WORDS = 300_000
 
 _TOKENIZERS: dict[str, tuple] = {}
 
@@ -51,7 +51,7 @@ class WordEncoder:
         self._library = Tokenizer.from_file(path)
         self.size = self._library.get_vocab_size(with_added_tokens=True)
         self.dtype = np.uint16 if self.size <= 1 << 16 else np.uint32
-        self._forget()
+        self.forget()
         ids = lambda text: self._library.encode(text, add_special_tokens=False).ids
         if ids("a b\tc\n") != ids("a") + ids("b") + ids("c"):
             raise ValueError(f"{path} keeps white space in its tokens")
@@ -63,7 +63,7 @@ class WordEncoder:
             _TOKENIZERS[path] = cls(path)
         return _TOKENIZERS[path]
 
-    def _forget(self) -> None:
+    def forget(self) -> None:
         """Known words by place; the ids of the word at place ``i`` end at ``_ends[i]``."""
         self._known: dict[str, int] = {}
         self._flat, self._ends = np.zeros(0, self.dtype), np.zeros(0, np.int64)
@@ -84,7 +84,7 @@ class WordEncoder:
         coded = words.dictionary_encode()
         names = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self._known) + len(names) > KNOWN_WORDS:
-            self._forget()
+            self.forget()
         self._learn([w for w in names if w not in self._known])
         place = np.fromiter(map(self._known.__getitem__, names), np.int64, len(names))
         place = place[coded.indices.to_numpy(zero_copy_only=False)]
@@ -105,6 +105,7 @@ def tokenize(docs: DataFrame, id_col: str, text_col: str, tokenizer: str, end_id
                 ids, ends = encoder.encode(batch[1][a:b], end_id)
                 yield pa.RecordBatch.from_arrays([batch[0][a:b], pa.array(
                     [ids[i:j].tobytes() for i, j in zip(ends[:-1], ends[1:], strict=True)], pa.binary())], ["doc", "ids"])
+        encoder.forget()  # the worker may serve other jobs next
 
     return docs.select(F.col(id_col).cast("long"), F.col(text_col)).mapInArrow(encode, "doc long, ids binary")
 
