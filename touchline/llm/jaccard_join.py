@@ -33,8 +33,8 @@ from touchline.session import scratch_root
 
 SHINGLE_WORDS = 5
 THRESHOLD_PERCENT = 75
-BUCKET_SHINGLES = 4_000_000
-PACK_SHINGLES = 2_000_000
+BUCKET_SHINGLES = 2_500_000
+PACK_SHINGLES = 1_000_000
 BLOCK_CLASSES = 1024
 COMMON_SHARE = 0.01
 COMMON_LEVEL = 127

@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 6 << 20
+SLICE_BYTES = 3 << 20
 
 
 def bounded_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
@@ -26,6 +26,7 @@ def bounded_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[tu
         stop = max(start + 1, int(np.searchsorted(ends, base + max_bytes, side="right")))
         yield start, stop
         start = stop
+    pa.default_memory_pool().release_unused()  # workers live on between tasks
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
