@@ -9,7 +9,6 @@ from hypothesis import strategies as st
 
 from tests.conftest import assert_same_rows, spark_rows
 from touchline.operators import analyses as A
-from touchline.operators import joins
 from touchline.operators.cleaning import clean_fixture_rows, clean_squad_rows
 from touchline.operators.keys import number_copies, with_row_id
 from touchline.operators.model import build_model
@@ -53,16 +52,18 @@ def test_ids_do_not_depend_on_partitioning(spark, small_dir):
     assert_same_rows(spark_rows(a), spark_rows(b))
 
 
-def test_results_equal_without_broadcasts(spark, small_dir, monkeypatch):
+def test_results_equal_without_broadcasts(spark, small_dir):
     squads, fixtures = src.squad_rows(spark, small_dir), src.fixture_rows(spark, small_dir)
     model = build_model(clean_squad_rows(squads), clean_fixture_rows(fixtures))
     expected = {n: spark_rows(getattr(A, n)(model)) for n in ("standings", "top_scorers", "top_scorer_per_team")}
-    # A bound of zero rows turns every size-checked broadcast into a shuffle join.
-    monkeypatch.setattr(joins, "DEFAULT_BROADCAST_ROWS", 0)
-    monkeypatch.setattr(joins.bounded_broadcast, "__defaults__", (0,))
-    unbroadcast = build_model(clean_squad_rows(squads), clean_fixture_rows(fixtures))
-    for n, rows in expected.items():
-        assert spark_rows(getattr(A, n)(unbroadcast)) == rows, n
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        unbroadcast = build_model(clean_squad_rows(squads), clean_fixture_rows(fixtures))
+        for n, rows in expected.items():
+            assert spark_rows(getattr(A, n)(unbroadcast)) == rows, n
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
 
 
 def test_standings_plan_prunes_and_aggregates_partially(spark, small_dir):
@@ -70,7 +71,7 @@ def test_standings_plan_prunes_and_aggregates_partially(spark, small_dir):
 
     df = A.standings(stored_model(spark, small_dir))
     plan = spark._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
-    assert "partial_count" in plan and "BroadcastHashJoin" in plan
+    assert "partial_count" in plan
     blocks = plan.split("\n\n")
     scans = [b for b in blocks if "Scan parquet" in b and "resultatmatch" in b]
     assert scans and all("ReadSchema: struct<idequipe:bigint,resultat:string>" in b for b in scans)

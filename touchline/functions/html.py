@@ -23,7 +23,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # One tag's attribute text; quoted values may contain '>'.
-_ATTRS = r"""(?:"[^"]*"|'[^']*'|[^'">])*"""
+# Possessive, so that long text after a stray '<' needs no backtracking.
+_ATTRS = r"""(?:"[^"]*+"|'[^']*+'|[^'">]++)*+"""
 
 # Comments, scripts and styles, each up to its end (or the end of the page).
 HIDDEN_MARKUP = (
@@ -31,41 +32,32 @@ HIDDEN_MARKUP = (
     r"|<script\b" + _ATTRS + r">.*?(?:</script\s*>|\z)"
     r"|<style\b" + _ATTRS + r">.*?(?:</style\s*>|\z)"
 )
-ANY_TAG = r"<" + _ATTRS + r">"
+ANY_TAG = r"<(?=[A-Za-z/!?])" + _ATTRS + r">"
 THEAD = r"(?is)<thead\b" + _ATTRS + r">(.*?)(?:</thead\s*>|(?=<tbody\b)|\z)"
 ANCHOR = r"(?is)<a\b(" + _ATTRS + r")>(.*?)(?:</a\s*>|(?=<a\b)|\z)"
 HREF_PRESENT = r"(?is)(?:\A|\s)href(?:\s*=|\s|\z)"
-HREF_VALUE = r"""(?is)(?:\A|\s)href\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'=<>`]+))"""
+HREF_VALUE = r"""(?is)(?:\A|\s)href\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>][^\s>]*+))"""
+# Another attribute with its quoted value, which may mention href.
+OTHER_QUOTED = r"""(?is)(?<=\s|\A)(?!href\s*=)[^\s"'=>/]++\s*=\s*(?:"[^"]*+"|'[^']*+')"""
 # colspan with up to four digits: larger values are clamped to 1000 anyway.
 COLSPAN = r"""(?is)(?:\A|\s)colspan\s*=\s*["']?\s*([0-9]{1,4})"""
 
 # A character reference: decimal, hexadecimal or named, with its semicolon.
-ENTITY = r"&(?:#[0-9]{1,7}|#[xX][0-9a-fA-F]{1,6}|[A-Za-z][A-Za-z0-9]{0,31});"
+ENTITY = r"&(?:#0*+[0-9]{1,7}|#[xX]0*+[0-9a-fA-F]{1,6}|[A-Za-z][A-Za-z0-9]{0,31});"
 
 # White space as str.strip() sees it: Unicode White_Space plus the four separators.
 _WS = r"[\s\x1c-\x1f]"
 _EDGE_WS = r"(?U)\A" + _WS + r"+|" + _WS + r"+\z"
 
 
-_NAMED_SQL: str | None = None
-
-
 def _named() -> Column:
-    """Map from '&name;' to its text for the 252 named references of HTML 4 plus '&apos;'.
+    """Map from '&name;' to its text for all named references of HTML5.
 
-    The table comes from the standard library; it is written as one SQL map of
-    string literals (values as \\uXXXX escapes, so no quoting issues).  The larger HTML5 table
-    (over 2,000 names) is left out on purpose: as a literal it adds about a second of
-    planning to every query, and its extra names do not occur in page text.
+    The standard library's table is passed as one string, which the optimizer turns into a
+    map once per query.
     """
-    global _NAMED_SQL
-    if _NAMED_SQL is None:
-        names = dict(html.entities.name2codepoint, apos=0x27)
-        pairs = sorted((f"&{k};", chr(cp)) for k, cp in names.items())
-        _NAMED_SQL = "map(" + ", ".join(
-            f"'{k}', '\\u{ord(v):04x}'" for k, v in pairs
-        ) + ")"
-    return F.expr(_NAMED_SQL)
+    pairs = (f"&{name}\u0002{text}" for name, text in html.entities.html5.items() if name.endswith(";"))
+    return F.str_to_map(F.lit("\u0001".join(pairs)), F.lit("\u0001"), F.lit("\u0002"))
 
 
 def _code_point_text(cp: Column) -> Column:
@@ -132,6 +124,7 @@ def anchors(markup: Column) -> Column:
     bodies = F.regexp_extract_all(markup, F.lit(ANCHOR), 2)
 
     def one(a: Column, b: Column) -> Column:
+        a = F.regexp_replace(a, OTHER_QUOTED, "")
         raw = F.concat(
             F.regexp_extract(a, HREF_VALUE, 1),
             F.regexp_extract(a, HREF_VALUE, 2),

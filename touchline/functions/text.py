@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DECIMAL_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+DECIMAL_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 _INTEGER_PART = r"^[+-]?[0-9]+"
 
 

@@ -17,7 +17,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.operators.joins import bounded_broadcast
 from touchline.operators.model import LeagueModel
 
 PLAYER_COLUMNS = ["nomjoueur", "position", "nationalite", "nomequipe"]
@@ -44,13 +43,13 @@ def _desc(name: str) -> Column:
 
 def team_results(model: LeagueModel, team: str | None = None) -> DataFrame:
     """Result rows joined to their team (inner join, so teams without results vanish)."""
-    teams = bounded_broadcast(_teams(model, team).select("idequipe", "nomequipe"))
+    teams = _teams(model, team).select("idequipe", "nomequipe")
     return model.resultatmatch.join(teams, on="idequipe", how="inner")
 
 
 def player_lines(model: LeagueModel, team: str | None = None) -> DataFrame:
     """Players joined to their statistics row and their team (inner joins)."""
-    teams = bounded_broadcast(
+    teams = (
         _teams(model, team).select(F.col("idequipe").alias("id_equipe"), "nomequipe")
     )
     return model.joueur.join(teams, on="id_equipe", how="inner").join(
@@ -90,7 +89,7 @@ def most_disciplined(model: LeagueModel, team: str | None = None, k: int = TOP_K
 
 def nationality_breakdown(model: LeagueModel, team: str | None = None) -> DataFrame:
     """Player rows per team name and nationality; a null nationality is its own group."""
-    teams = bounded_broadcast(
+    teams = (
         _teams(model, team).select(F.col("idequipe").alias("id_equipe"), "nomequipe")
     )
     return (
@@ -172,10 +171,10 @@ def standings(model: LeagueModel, team: str | None = None) -> DataFrame:
 
 def standings_by_league_season(model: LeagueModel, team: str | None = None) -> DataFrame:
     """League table of every competition and season: one row per team id with results."""
-    teams = bounded_broadcast(
+    teams = (
         _teams(model, team)
-        .join(bounded_broadcast(model.competition), on="idcompetition", how="inner")
-        .join(bounded_broadcast(model.saison.withColumnRenamed("id_saison", "idsaison")), on="idsaison", how="inner")
+        .join(model.competition, on="idcompetition", how="inner")
+        .join(model.saison.withColumnRenamed("id_saison", "idsaison"), on="idsaison", how="inner")
         .select("idequipe", "nomequipe", "nomcompetition", "annee")
     )
     return (
@@ -210,7 +209,7 @@ def top_scorer_per_team(model: LeagueModel, team: str | None = None) -> DataFram
     lines = player_lines(model, team).filter(F.col("buts").isNotNull())
     best = lines.groupBy("id_equipe").agg(F.max("buts").alias("buts"))
     return (
-        lines.join(bounded_broadcast(best), on=["id_equipe", "buts"], how="left_semi")
+        lines.join(best, on=["id_equipe", "buts"], how="left_semi")
         .select("nomequipe", "nomjoueur", F.col("buts").alias("max_buts"))
         .orderBy(_asc("nomequipe"), _desc("max_buts"), _asc("nomjoueur"))
     )

@@ -24,7 +24,6 @@ from touchline.operators.cleaning import (
     squad_reject_reason,
 )
 from touchline.operators.fetches import latest_fetch_rows
-from touchline.operators.joins import bounded_broadcast
 from touchline.operators.model import HOME_VENUE, OUTCOME_LABELS, LeagueModel, team_keys, unknown_player_teams
 from touchline.schemas import TEAM_SEASON
 
@@ -59,7 +58,7 @@ def load_failures(squad_rows: DataFrame, fixture_rows: DataFrame) -> DataFrame:
         .select(F.lit("fixture_rows").alias("table_name"), "League", "Season", "Team", "f.reason", "f.value")
     )
     players = kept_squad_rows_raw(squad_rows)
-    known = bounded_broadcast(team_keys(clean_fixture_rows(fixture_rows)).withColumnRenamed("name", "Team"))
+    known = team_keys(clean_fixture_rows(fixture_rows)).withColumnRenamed("name", "Team")
     player_failures = players.join(known, on=TEAM_SEASON, how="left_anti").select(
         F.lit("squad_rows").alias("table_name"), "League", "Season", "Team",
         F.lit("unknown_team").alias("reason"), F.col("Team").alias("value"),

@@ -4,8 +4,8 @@ A team season page can be fetched many times (one club is fetched very often), s
 the newest fetch is never found with a window over all rows of a team season,
 which would put every fetch of a hot club into one task.  Instead the newest fetch
 time per team season is a partial aggregate (combined map-side), and rows are kept
-by a semi join on the full fetch key (team season and fetch time): a small,
-size-checked broadcast, or a shuffle join whose keys spread a hot club's fetches.
+by a semi join on the full fetch key (team season and fetch time): a broadcast when the
+times turn out small, or a shuffle join whose keys spread a hot club's fetches.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.html import strip_edges, visible_markup
-from touchline.operators.joins import bounded_broadcast, spread
+from touchline.operators.joins import spread
 from touchline.schemas import TEAM_SEASON
 
 
@@ -28,7 +28,7 @@ def latest_fetch_rows(staging: DataFrame, keys: list[str] = TEAM_SEASON,
                       time_col: str = "ScrapedAt") -> DataFrame:
     """Rows of ``staging`` that belong to the newest fetch of their team season."""
     staging = spread(staging)
-    latest = bounded_broadcast(latest_fetch_times(staging, keys, time_col))
+    latest = latest_fetch_times(staging, keys, time_col)
     return staging.join(latest, on=[*keys, time_col], how="left_semi").select(*staging.columns)
 
 

@@ -1,64 +1,30 @@
-"""Join helpers with a proven size bound for broadcasts.
+"""Helpers that place rows over the cluster.
 
-A broadcast copies a table to every executor, so it is only safe when the table's
-size is known.  :func:`bounded_broadcast` counts the small side first (it is always
-an aggregate in this library, so the count is cheap) and only then marks it for
-broadcast; above the bound the join stays a shuffle join, where adaptive execution
-splits skewed partitions.
+Most joins carry no broadcast hint: adaptive execution measures the small side when it is
+computed and broadcasts it only if it fits, and splits skewed partitions otherwise.
+:func:`checked_broadcast` is for joins whose other side holds page sources, which should
+not be shuffled to find that out.
 """
 
 from __future__ import annotations
 
-import threading
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest number of rows broadcast by default: a few million narrow key rows stay
-# well below the default broadcast memory limit.
-DEFAULT_BROADCAST_ROWS = 2_000_000
-
-
-_SCOPES = threading.local()
+from touchline.session import scratch_root
 
-
-@contextmanager
-def released_after() -> Iterator[None]:
-    """Unpersist, on leaving the block, every frame :func:`bounded_broadcast` cached in it.
-
-    For loops whose every pass plans new frames (one micro-batch of a stream, one
-    batch merge), so a long-running session does not collect cached frames.  One-off
-    jobs need no scope: persisting an identical plan again reuses its cache entry,
-    and later jobs over the same tables read it.
-    """
-    stack = getattr(_SCOPES, "stack", None)
-    if stack is None:
-        stack = _SCOPES.stack = []
-    frames: list[DataFrame] = []
-    stack.append(frames)
-    try:
-        yield
-    finally:
-        stack.pop()
-        for df in frames:
-            df.unpersist()
+BROADCAST_KEYS = 2_000_000
 
 
-def bounded_broadcast(small: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``small`` marked for broadcast when it has at most ``max_rows`` rows.
+def checked_broadcast(keys: DataFrame, max_rows: int | None = None) -> DataFrame:
+    """A narrow key table, computed once and marked for broadcast if it has few enough rows.
 
-    The frame is persisted before counting, so the count and the join read it once.
-    Lost cached blocks are recomputed from lineage.  Inside :func:`released_after`
-    the cached frame is released when the block ends.
+    The rows are checkpointed, not cached: a later job over the same paths reads its input
+    afresh.
     """
-    small = small.persist()
-    stack = getattr(_SCOPES, "stack", None)
-    if stack:
-        stack[-1].append(small)
-    n = small.limit(max_rows + 1).count()
-    return F.broadcast(small) if n <= max_rows else small
+    scratch_root(keys.sparkSession)
+    keys = keys.checkpoint()
+    return F.broadcast(keys) if keys.count() <= (BROADCAST_KEYS if max_rows is None else max_rows) else keys
 
 
 def spread(df: DataFrame) -> DataFrame:

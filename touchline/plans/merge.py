@@ -41,7 +41,6 @@ from pyspark.sql.types import StructType
 
 from touchline import schemas
 from touchline.operators.cleaning import clean_fixture_rows, clean_squad_rows
-from touchline.operators.joins import bounded_broadcast, released_after
 from touchline.operators.keys import competition_id, season_id
 from touchline.operators.model import (
     LeagueModel,
@@ -92,14 +91,13 @@ def _model_of_league_seasons(clean_f: DataFrame, players: DataFrame, home: DataF
 def merge_staging_batch(spark: SparkSession, squad_batch: DataFrame, fixture_batch: DataFrame,
                         store_dir: str, batch_id: int) -> DataFrame:
     """Merge one batch of staging rows into the store; returns (table_name, rows) of the model."""
-    with released_after():
-        _merge_batch(spark, squad_batch, fixture_batch, store_dir, batch_id)
+    _merge_batch(spark, squad_batch, fixture_batch, store_dir, batch_id)
     return stored_model_rows(spark, store_dir)
 
 
 def _merge_batch(spark: SparkSession, squad_batch: DataFrame, fixture_batch: DataFrame,
                  store_dir: str, batch_id: int) -> None:
-    touched = bounded_broadcast(
+    touched = (
         squad_batch.select(*PARTITION).unionByName(fixture_batch.select(*PARTITION)).distinct()
     )
     scratch = new_scratch_dir(spark, f"merge-{batch_id}")

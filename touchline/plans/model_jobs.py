@@ -13,11 +13,12 @@ from __future__ import annotations
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from touchline.operators import audits
 from touchline.operators.cleaning import clean_fixture_rows as _clean_fixtures
 from touchline.operators.cleaning import clean_squad_rows as _clean_squads
-from touchline.operators.model import LeagueModel, build_model
+from touchline.operators.model import LeagueModel, build_match_model, build_model
 from touchline.plans.load import load_league_model as _load
 from touchline.session import new_scratch_dir
 from touchline.sources import tables as src
@@ -26,23 +27,21 @@ _STORED: dict[tuple, str] = {}
 _LOCK = threading.Lock()
 
 
-def _input_version(spark: SparkSession, frames: list[DataFrame]) -> tuple:
-    """Names, sizes and modification times of the files behind ``frames``."""
-    jvm = spark._jvm
-    conf = spark._jsc.hadoopConfiguration()
-    out = []
-    for df in frames:
-        for f in sorted(df.inputFiles()):
-            path = jvm.org.apache.hadoop.fs.Path(f)
-            st = path.getFileSystem(conf).getFileStatus(path)
-            out.append((f, st.getLen(), st.getModificationTime()))
-    return tuple(out)
+def _input_version(spark: SparkSession, data_dir: str) -> tuple:
+    """A digest of the names, sizes and modification times of both staging tables' files.
+
+    Spark lists the files and digests the listing; no file content is read.
+    """
+    paths = [src.table_path(data_dir, name) for name in ("squad_rows", "fixture_rows")]
+    files = spark.read.format("binaryFile").load(paths)
+    digest = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    return tuple(files.agg(F.count("*"), F.sum(digest)).first())
 
 
 def stored_model(spark: SparkSession, data_dir: str, placeholder_stats: bool = False) -> LeagueModel:
     """The model of ``data_dir``'s staging tables, loaded once per session and input version."""
     squads, fixtures = src.squad_rows(spark, data_dir), src.fixture_rows(spark, data_dir)
-    key = (spark.sparkContext.applicationId, placeholder_stats, _input_version(spark, [squads, fixtures]))
+    key = (spark.sparkContext.applicationId, placeholder_stats, (data_dir, *_input_version(spark, data_dir)))
     with _LOCK:
         model_dir = _STORED.get(key)
         if model_dir is None:
@@ -58,6 +57,11 @@ def lazy_model(spark: SparkSession, data_dir: str, placeholder_stats: bool = Fal
     return build_model(_clean_squads(squads, placeholder_stats), _clean_fixtures(fixtures))
 
 
+def match_model(spark: SparkSession, data_dir: str) -> LeagueModel:
+    """The team and match tables as one lazy plan over the match rows alone."""
+    return build_match_model(_clean_fixtures(src.fixture_rows(spark, data_dir)))
+
+
 def clean_squad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed player records of the newest fetch of every team season."""
     return _clean_squads(src.squad_rows(spark, data_dir))
@@ -70,17 +74,17 @@ def clean_fixture_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_competitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The competition table: one row per league name."""
-    return lazy_model(spark, data_dir).competition
+    return match_model(spark, data_dir).competition
 
 
 def dim_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """The season table: one row per season text."""
-    return lazy_model(spark, data_dir).saison
+    return match_model(spark, data_dir).saison
 
 
 def dim_teams(spark: SparkSession, data_dir: str) -> DataFrame:
     """The team table: one team per league, season and name, from both sides of the listings."""
-    return lazy_model(spark, data_dir).equipe
+    return match_model(spark, data_dir).equipe
 
 
 def dim_players(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,12 +99,12 @@ def player_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The match table: one match per home listing."""
-    return lazy_model(spark, data_dir).match
+    return match_model(spark, data_dir).match
 
 
 def match_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """The result table: each match mirrored into one row per side."""
-    return lazy_model(spark, data_dir).resultatmatch
+    return match_model(spark, data_dir).resultatmatch
 
 
 def load_league_model(spark: SparkSession, data_dir: str) -> DataFrame:

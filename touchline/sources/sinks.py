@@ -112,13 +112,15 @@ def export_single_csv(df: DataFrame, folder: str, file_name: str = "result.csv")
     order of an already sorted result; meant for dashboard-sized outputs.
     """
     part_dir = os.path.join(folder, "_parts")
-    df.coalesce(1).write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(part_dir)
+    df.coalesce(1).write.mode("overwrite").option("maxRecordsPerFile", 0).options(**CSV_WRITE_OPTIONS).csv(part_dir)
     spark = df.sparkSession
     jvm = spark._jvm
     conf = spark._jsc.hadoopConfiguration()
     src_dir = jvm.org.apache.hadoop.fs.Path(part_dir)
     fs = src_dir.getFileSystem(conf)
     parts = [s.getPath() for s in fs.listStatus(src_dir) if s.getPath().getName().startswith("part-")]
+    if len(parts) > 1:
+        raise RuntimeError(f"{part_dir} holds {len(parts)} files instead of one")
     target = jvm.org.apache.hadoop.fs.Path(os.path.join(folder, file_name))
     if not parts:
         out = fs.create(target, True)
