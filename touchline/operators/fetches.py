@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.html import strip_edges, visible_markup
-from touchline.operators.joins import spread
+from touchline.operators.joins import checked_broadcast, spread
 from touchline.schemas import TEAM_SEASON
 
 
@@ -28,7 +28,7 @@ def latest_fetch_rows(staging: DataFrame, keys: list[str] = TEAM_SEASON,
                       time_col: str = "ScrapedAt") -> DataFrame:
     """Rows of ``staging`` that belong to the newest fetch of their team season."""
     staging = spread(staging)
-    latest = latest_fetch_times(staging, keys, time_col)
+    latest = checked_broadcast(latest_fetch_times(staging, keys, time_col))
     return staging.join(latest, on=[*keys, time_col], how="left_semi").select(*staging.columns)
 
 

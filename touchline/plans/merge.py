@@ -53,6 +53,7 @@ from touchline.operators.model import (
     statistiquejoueur_table,
 )
 from touchline.plans.load import validate_staging
+from touchline.operators.joins import checked_broadcast
 from touchline.session import new_scratch_dir
 from touchline.sources.partitioned import (
     BATCH_COL,
@@ -97,7 +98,7 @@ def merge_staging_batch(spark: SparkSession, squad_batch: DataFrame, fixture_bat
 
 def _merge_batch(spark: SparkSession, squad_batch: DataFrame, fixture_batch: DataFrame,
                  store_dir: str, batch_id: int) -> None:
-    touched = (
+    touched = checked_broadcast(
         squad_batch.select(*PARTITION).unionByName(fixture_batch.select(*PARTITION)).distinct()
     )
     scratch = new_scratch_dir(spark, f"merge-{batch_id}")
