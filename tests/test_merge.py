@@ -63,3 +63,18 @@ def test_invalid_batch_changes_nothing(spark, small_dir):
         merge_staging_batch(spark, squads.limit(0), bad, store, 1)
     after = {n: spark_rows(df) for n, df in read_store_model(spark, store).tables().items()}
     assert before == after
+
+
+def test_newer_fetch_without_league_matches_empties_its_season(spark, small_dir):
+    squads, fixtures = src.squad_rows(spark, small_dir), src.fixture_rows(spark, small_dir)
+    league, season = fixtures.filter(F.col("Comp") == F.col("League")).select("League", "Season").first()
+    of_season = (F.col("League") == league) & (F.col("Season") == season)
+    fixtures = fixtures.filter(of_season)
+    # A made-up later fetch of every club that lists cup matches only.
+    later = fixtures.withColumn("Comp", F.lit("Cup")).withColumn("ScrapedAt", F.lit("2031-01-01").cast("timestamp_ntz"))
+    store = tempfile.mkdtemp(prefix="merge-store-")
+    merge_staging_batch(spark, squads.limit(0), fixtures, store, 0)
+    assert read_store_model(spark, store).match.count() > 0
+    merge_staging_batch(spark, squads.limit(0), later, store, 1)
+    assert {n: df.count() for n, df in read_store_model(spark, store).tables().items()} == dict.fromkeys(schemas.MODEL_TABLES, 0)
+    _assert_same_model(spark, store, squads.limit(0), fixtures.unionByName(later))

@@ -18,10 +18,11 @@ from touchline.operators.cleaning import (
     clean_fixture_rows,
     clean_squad_rows,
     fixture_reject_reason,
-    kept_fixture_rows_raw,
-    kept_squad_rows_raw,
+    fixture_row_kept,
     parsed_date,
     squad_reject_reason,
+    squad_row_kept,
+    typed_fixture_rows,
 )
 from touchline.operators.fetches import latest_fetch_rows
 from touchline.operators.model import HOME_VENUE, OUTCOME_LABELS, LeagueModel, team_keys, unknown_player_teams
@@ -42,7 +43,12 @@ def load_failures(squad_rows: DataFrame, fixture_rows: DataFrame) -> DataFrame:
     row whose Result is not W, D or L) and 'unknown_team' (player row whose team
     season has no match listing).  Empty when the load would succeed.
     """
-    fixtures = kept_fixture_rows_raw(fixture_rows)
+    return newest_load_failures(latest_fetch_rows(squad_rows), latest_fetch_rows(fixture_rows))
+
+
+def newest_load_failures(newest_squads: DataFrame, newest_fixtures: DataFrame) -> DataFrame:
+    """:func:`load_failures` of rows that are already those of the newest fetches."""
+    fixtures = newest_fixtures.filter(fixture_row_kept())
     date, gf, ga, result = F.col("Date"), F.col("GF"), F.col("GA"), F.col("Result")
     checks = [
         ("bad_date", ~date.rlike(DATE_SHAPE) | parsed_date(date).isNull(), date),
@@ -57,8 +63,8 @@ def load_failures(squad_rows: DataFrame, fixture_rows: DataFrame) -> DataFrame:
         fixtures.select("League", "Season", "Team", F.explode(reasons).alias("f"))
         .select(F.lit("fixture_rows").alias("table_name"), "League", "Season", "Team", "f.reason", "f.value")
     )
-    players = kept_squad_rows_raw(squad_rows)
-    known = team_keys(clean_fixture_rows(fixture_rows)).withColumnRenamed("name", "Team")
+    players = newest_squads.filter(squad_row_kept())
+    known = team_keys(typed_fixture_rows(newest_fixtures)).withColumnRenamed("name", "Team")
     player_failures = players.join(known, on=TEAM_SEASON, how="left_anti").select(
         F.lit("squad_rows").alias("table_name"), "League", "Season", "Team",
         F.lit("unknown_team").alias("reason"), F.col("Team").alias("value"),

@@ -65,7 +65,12 @@ def clean_squad_rows(squad_rows: DataFrame, placeholder_stats: bool = False) ->
     ``placeholder_stats=True`` reproduces the original loader: goals 0, assists 0,
     one match for every player; cards are still read from the rows.
     """
-    rows = latest_fetch_rows(squad_rows).filter(squad_row_kept())
+    return typed_squad_rows(latest_fetch_rows(squad_rows), placeholder_stats)
+
+
+def typed_squad_rows(newest: DataFrame, placeholder_stats: bool = False) -> DataFrame:
+    """:func:`clean_squad_rows` of rows that are already those of the newest fetches."""
+    rows = newest.filter(squad_row_kept())
     counters = []
     for name, source in PLAYER_COUNTERS.items():
         if placeholder_stats and name in PLACEHOLDER_COUNTERS:
@@ -132,7 +137,12 @@ def clean_fixture_rows(fixture_rows: DataFrame) -> DataFrame:
     A kept row whose Date is not yyyy-MM-dd, or whose GF/GA is neither null nor a
     decimal number, makes the job fail when its value is computed.
     """
-    rows = latest_fetch_rows(fixture_rows).filter(fixture_row_kept())
+    return typed_fixture_rows(latest_fetch_rows(fixture_rows))
+
+
+def typed_fixture_rows(newest: DataFrame) -> DataFrame:
+    """:func:`clean_fixture_rows` of rows that are already those of the newest fetches."""
+    rows = newest.filter(fixture_row_kept())
     date = parsed_date(F.col("Date"))
     gf, ga = F.col("GF"), F.col("GA")
     return rows.select(
@@ -150,11 +160,6 @@ def clean_fixture_rows(fixture_rows: DataFrame) -> DataFrame:
     )
 
 
-def kept_fixture_rows_raw(fixture_rows: DataFrame) -> DataFrame:
-    """Latest-fetch match rows that cleaning keeps, still as text (for validation)."""
-    return latest_fetch_rows(fixture_rows).filter(fixture_row_kept())
-
-
 def kept_squad_rows_raw(squad_rows: DataFrame) -> DataFrame:
     """Latest-fetch player rows that cleaning keeps, still as text."""
     return latest_fetch_rows(squad_rows).filter(squad_row_kept())

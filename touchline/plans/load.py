@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline import schemas
-from touchline.operators.audits import load_failures
-from touchline.operators.cleaning import clean_fixture_rows, clean_squad_rows
+from touchline.operators.audits import newest_load_failures
+from touchline.operators.cleaning import typed_fixture_rows, typed_squad_rows
+from touchline.operators.fetches import latest_fetch_rows
 from touchline.operators.model import (
     competition_table,
     equipe_table,
@@ -38,9 +39,9 @@ class LoadValidationError(ValueError):
     """The staging rows hold values the strict load cannot store."""
 
 
-def validate_staging(squad_rows: DataFrame, fixture_rows: DataFrame) -> None:
-    """Raise :class:`LoadValidationError` quoting the first failures, if there are any."""
-    bad = load_failures(squad_rows, fixture_rows).limit(QUOTED_FAILURES).collect()
+def validate_newest(newest_squads: DataFrame, newest_fixtures: DataFrame) -> None:
+    """Raise :class:`LoadValidationError` quoting the first failures of newest-fetch rows, if any."""
+    bad = newest_load_failures(newest_squads, newest_fixtures).limit(QUOTED_FAILURES).collect()
     if bad:
         lines = "; ".join(f"{r.reason} {r.value!r} ({r.table_name} {r.League} {r.Season} {r.Team})" for r in bad)
         raise LoadValidationError(f"staging rows would fail the load: {lines}")
@@ -60,9 +61,10 @@ def load_league_model(spark: SparkSession, squad_rows: DataFrame, fixture_rows:
 
 def _validate_and_write(squad_rows: DataFrame, fixture_rows: DataFrame, model_dir: str,
                         placeholder_stats: bool) -> None:
-    validate_staging(squad_rows, fixture_rows)
-    clean_s = clean_squad_rows(squad_rows, placeholder_stats=placeholder_stats)
-    clean_f = clean_fixture_rows(fixture_rows).persist(StorageLevel.MEMORY_AND_DISK)
+    squads, fixtures = latest_fetch_rows(squad_rows), latest_fetch_rows(fixture_rows)
+    validate_newest(squads, fixtures)
+    clean_s = typed_squad_rows(squads, placeholder_stats=placeholder_stats)
+    clean_f = typed_fixture_rows(fixtures).persist(StorageLevel.MEMORY_AND_DISK)
     players = keyed_players(clean_s).persist(StorageLevel.MEMORY_AND_DISK)
     home = keyed_home_matches(clean_f).persist(StorageLevel.MEMORY_AND_DISK)
     try:

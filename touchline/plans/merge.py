@@ -10,7 +10,7 @@ Everything except ``competition`` and ``saison`` is partitioned by (League,
 Season): a team season's rows, and every model row derived from them, live in
 its league season's partition, because the teams of a league season come from
 all of that season's listings.  A batch therefore only rewrites the league
-seasons it touches (dynamic partition overwrite); the two small dimensions are
+seasons it touches, including those left without rows; the two small dimensions are
 rebuilt from the stored teams.
 
 Merging batch ``b``:
@@ -40,7 +40,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from touchline import schemas
-from touchline.operators.cleaning import clean_fixture_rows, clean_squad_rows
+from touchline.operators.cleaning import typed_fixture_rows, typed_squad_rows
 from touchline.operators.keys import competition_id, season_id
 from touchline.operators.model import (
     LeagueModel,
@@ -52,21 +52,26 @@ from touchline.operators.model import (
     resultatmatch_table,
     statistiquejoueur_table,
 )
-from touchline.plans.load import validate_staging
+from touchline.plans.load import validate_newest
 from touchline.operators.joins import checked_broadcast
-from touchline.session import new_scratch_dir
+from touchline.session import temporary_folder
 from touchline.sources.partitioned import (
     BATCH_COL,
     PARTITION,
     merged_newest_fetches,
+    read_partitions,
     tagged_schema,
     with_partition_columns,
     write_partitions,
 )
 
+
+# Tables without league-season partitions, rebuilt from the stored teams by every merge.
+SMALL_DIMENSIONS = ("competition", "saison")
+
+
 def _stored_model_schema(name: str) -> StructType:
-    schema = schemas.MODEL_TABLES[name]
-    return schema if name in ("competition", "saison") else with_partition_columns(schema)
+    return with_partition_columns(schemas.MODEL_TABLES[name])
 
 
 def _staging_path(store_dir: str, name: str) -> str:
@@ -101,36 +106,37 @@ def _merge_batch(spark: SparkSession, squad_batch: DataFrame, fixture_batch: Dat
     touched = checked_broadcast(
         squad_batch.select(*PARTITION).unionByName(fixture_batch.select(*PARTITION)).distinct()
     )
-    scratch = new_scratch_dir(spark, f"merge-{batch_id}")
-    merged = {}
-    for name, schema, batch in (("squad_rows", schemas.SQUAD_ROWS, squad_batch),
-                                ("fixture_rows", schemas.FIXTURE_ROWS, fixture_batch)):
-        path = os.path.join(scratch, name)
-        merged_newest_fetches(spark, _staging_path(store_dir, name), schema, batch, batch_id, touched).write.parquet(path)
-        merged[name] = spark.read.schema(tagged_schema(schema)).parquet(path)
-    squads = merged["squad_rows"].drop(BATCH_COL)
-    fixtures = merged["fixture_rows"].drop(BATCH_COL)
-    validate_staging(squads, fixtures)
-
-    clean_f = clean_fixture_rows(fixtures).persist(StorageLevel.MEMORY_AND_DISK)
-    players = keyed_players(clean_squad_rows(squads)).persist(StorageLevel.MEMORY_AND_DISK)
-    home = keyed_home_matches(clean_f).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        for name, df in _model_of_league_seasons(clean_f, players, home).items():
-            typed = [F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.MODEL_TABLES[name].fields]
-            write_partitions(df.select(*typed, *PARTITION), _model_path(store_dir, name))
-    finally:
-        for df in (home, players, clean_f):
-            df.unpersist()
-    for name in ("squad_rows", "fixture_rows"):
-        write_partitions(merged[name], _staging_path(store_dir, name))
-
-    teams = spark.read.schema(_stored_model_schema("equipe")).parquet(_model_path(store_dir, "equipe"))
-    seasons_dim = teams.select("League", "Season").distinct()
-    seasons_dim.select("League").distinct().select(
+    with temporary_folder(spark, f"merge-{batch_id}") as scratch:
+        merged = {}
+        for name, schema, batch in (("squad_rows", schemas.SQUAD_ROWS, squad_batch),
+                                    ("fixture_rows", schemas.FIXTURE_ROWS, fixture_batch)):
+            path = os.path.join(scratch, name)
+            merged_newest_fetches(
+                spark, _staging_path(store_dir, name), schema, batch, batch_id, touched
+            ).write.parquet(path)
+            merged[name] = spark.read.schema(tagged_schema(schema)).parquet(path)
+        squads = merged["squad_rows"].drop(BATCH_COL)
+        fixtures = merged["fixture_rows"].drop(BATCH_COL)
+        validate_newest(squads, fixtures)
+
+        clean_f = typed_fixture_rows(fixtures).persist(StorageLevel.MEMORY_AND_DISK)
+        players = keyed_players(typed_squad_rows(squads)).persist(StorageLevel.MEMORY_AND_DISK)
+        home = keyed_home_matches(clean_f).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            for name, df in _model_of_league_seasons(clean_f, players, home).items():
+                typed = [F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.MODEL_TABLES[name].fields]
+                write_partitions(df.select(*typed, *PARTITION), _model_path(store_dir, name), touched)
+        finally:
+            for df in (home, players, clean_f):
+                df.unpersist()
+        for name in ("squad_rows", "fixture_rows"):
+            write_partitions(merged[name], _staging_path(store_dir, name), touched)
+
+    teams = read_partitions(spark, _model_path(store_dir, "equipe"), _stored_model_schema("equipe"))
+    teams.select("League").distinct().select(
         competition_id(F.col("League")).alias("idcompetition"), F.col("League").alias("nomcompetition")
     ).write.mode("overwrite").parquet(_model_path(store_dir, "competition"))
-    seasons_dim.select("Season").distinct().select(
+    teams.select("Season").distinct().select(
         season_id(F.col("Season")).alias("id_saison"), F.col("Season").alias("annee")
     ).write.mode("overwrite").parquet(_model_path(store_dir, "saison"))
 
@@ -139,8 +145,11 @@ def read_store_model(spark: SparkSession, store_dir: str) -> LeagueModel:
     """The merged model, with the declared columns of each table."""
     tables = {}
     for name, schema in schemas.MODEL_TABLES.items():
-        df = spark.read.schema(_stored_model_schema(name)).parquet(_model_path(store_dir, name))
-        tables[name] = df.select(*schema.fieldNames())
+        path = _model_path(store_dir, name)
+        if name in SMALL_DIMENSIONS:
+            tables[name] = spark.read.schema(schema).parquet(path)
+        else:
+            tables[name] = read_partitions(spark, path, _stored_model_schema(name)).select(*schema.fieldNames())
     return LeagueModel(**tables)
 
 

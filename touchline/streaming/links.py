@@ -17,7 +17,7 @@ from touchline.sources.tables import read_stream
 
 
 def start_page_links_stream(spark: SparkSession, pages_path: str, links_path: str, checkpoint_path: str,
-                            available_now: bool = True, max_files_per_trigger: int | None = 1):
+                            available_now: bool = True, max_files_per_trigger: int | None = None):
     """Start the stream from ``pages_path`` into the link table at ``links_path``.
 
     With ``available_now`` the query processes what has arrived and stops;
