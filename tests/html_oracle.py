@@ -18,15 +18,21 @@ SQUAD_COLUMNS = [
 FIXTURE_COLUMNS = ["Date", "Time", "Comp", "Round", "Venue", "Result", "GF", "GA", "Opponent", "xG", "xGA", "Poss"]
 
 
+def _number(text):
+    try:
+        return int(text or 1)
+    except ValueError:
+        return 1
+
+
 class _Reader(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.anchors: list[list] = []
-        self.tables: list[list[list[tuple[int, list[str]]]]] = []
+        self.tables: list[list[list[tuple[int, int, list[str]]]]] = []
         self._anchor = None
-        self._table = None
-        self._row = None
-        self._cell = None
+        # One entry per open table: its rows, its open row and its open cell.
+        self._open: list[dict] = []
         self._hidden = 0
 
     def handle_starttag(self, tag, attrs):
@@ -40,41 +46,39 @@ class _Reader(HTMLParser):
             self._anchor = [href, []]
             self.anchors.append(self._anchor)
         elif tag == "table":
-            self._table = []
-            self.tables.append(self._table)
-        elif tag == "tr" and self._table is not None:
-            self._row = []
-            self._table.append(self._row)
-        elif tag in ("td", "th") and self._row is not None:
-            try:
-                span = int(a.get("colspan") or 1)
-            except ValueError:
-                span = 1
-            self._cell = (min(max(span, 1), 1000), [])
-            self._row.append(self._cell)
+            table = {"rows": [], "row": None, "cell": None}
+            self._open.append(table)
+            self.tables.append(table["rows"])
+        elif self._open:
+            table = self._open[-1]
+            if tag == "tr":
+                table["row"], table["cell"] = [], None
+                table["rows"].append(table["row"])
+            elif tag in ("td", "th") and table["row"] is not None:
+                table["cell"] = (min(max(_number(a.get("colspan")), 1), 1000), _number(a.get("rowspan")) or 65534, [])
+                table["row"].append(table["cell"])
 
     def handle_endtag(self, tag):
         if tag in ("script", "style"):
             self._hidden = max(0, self._hidden - 1)
         elif tag == "a":
             self._anchor = None
-        elif tag in ("td", "th"):
-            self._cell = None
-        elif tag == "tr":
-            self._row = None
-            self._cell = None
         elif tag == "table":
-            self._table = None
-            self._row = None
-            self._cell = None
+            if self._open:
+                self._open.pop()
+        elif self._open and tag in ("td", "th"):
+            self._open[-1]["cell"] = None
+        elif self._open and tag == "tr":
+            self._open[-1]["row"] = self._open[-1]["cell"] = None
 
     def handle_data(self, data):
         if self._hidden:
             return
         if self._anchor is not None:
             self._anchor[1].append(data)
-        if self._cell is not None:
-            self._cell[1].append(data)
+        for table in self._open:
+            if table["cell"] is not None:
+                table["cell"][2].append(data)
 
 
 def read_page(html: str):
@@ -85,12 +89,18 @@ def read_page(html: str):
     tables = []
     for t in r.tables:
         rows = []
+        above = {}  # column -> (value, rows left)
         for row in t:
-            values = []
-            for span, parts in row:
-                text = "".join(parts).strip()
-                values.extend([text if text else None] * span)
-            rows.append(values)
+            here = {c: (v, n - 1) for c, (v, n) in above.items() if n > 1}
+            column = 0
+            for span, down, parts in row:
+                text = "".join(parts).strip() or None
+                for _ in range(span):
+                    while column in here:
+                        column += 1
+                    here[column] = (text, down)
+            rows.append([here.get(c, (None, 1))[0] for c in range(max(here, default=-1) + 1)])
+            above = here
         tables.append(rows)
     return anchors, tables
 

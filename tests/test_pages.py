@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tests import html_oracle as O
 from tests.conftest import assert_same_rows, duckdb_rows, spark_rows
 from touchline import schemas
+from touchline.functions import html as H
 from touchline.operators import fetches
 from touchline.operators import pages as P
 from touchline.plans import duckdb_sql as sql
@@ -192,3 +193,29 @@ def test_table_cells_header_path(spark):
     cells = P.html_table_cells(pages).filter((F.col("table_idx") == 1) & (F.col("row_idx") == 2)).orderBy("col_idx").collect()
     assert [c.header_path for c in cells][:3] == [[None, "Player"], [None, "Nation"], ["Playing Time", "MP"]]
     assert cells[0].value == "Ana  O'Chéra & Co" and not cells[0].in_header
+
+
+# A made-up page: a layout table around a match table with a table in a cell and a date over two rows.
+NESTED_PAGE = """<table id=layout><tr><td>Season <table><tr><th>Date</th><th>Comp</th><th>Venue</th><th>Opponent</th></tr>
+<tr><td rowspan="2">2024-08-17</td><td>Alpha League</td><td>Home<table><tr><td>Seats</td><td>9</td></tr></table></td><td>Elm</td></tr>
+<tr><td>Alpha Cup</td><td>Away</td><td>Dune</td></tr>
+<tr><td>2024-08-24</td><td rowspan=0 colspan=2>Alpha League</td><td>Fir</td></tr><tr></tr><tr><td>2024-08-31</td><td>Oak</td></tr>
+</table> end</td><td>side</td></tr><tr><td>last row</td></tr></table><table><tr><td>open"""
+
+
+def test_nested_tables_and_cells_over_several_rows(spark):
+    pages = _pages_df(spark, [(1, "u", datetime(2024, 1, 1), 200, NESTED_PAGE)])
+    got = pages.select(H.tables(H.visible_markup(F.col("html")))).first()[0]
+    _, expected = O.read_page(NESTED_PAGE)
+    assert got == expected
+    assert got[1][1:] == [
+        ["2024-08-17", "Alpha League", "HomeSeats9", "Elm"], ["2024-08-17", "Alpha Cup", "Away", "Dune"],
+        ["2024-08-24", "Alpha League", "Alpha League", "Fir"], [None, "Alpha League", "Alpha League"],
+        ["2024-08-31", "Alpha League", "Alpha League", "Oak"],
+    ]
+    assert got[0][1] == ["last row"] and got[3] == [["open"]]
+    fixtures = P.fixture_table_rows(pages).orderBy("row_no").collect()
+    assert [(r.Date, r.Comp, r.Opponent) for r in fixtures] == [
+        ("2024-08-17", "Alpha League", "Elm"), ("2024-08-17", "Alpha Cup", "Dune"),
+        ("2024-08-24", "Alpha League", "Fir"), ("2024-08-31", "Alpha League", "Oak"),
+    ]

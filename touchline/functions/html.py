@@ -4,15 +4,15 @@ A page is handled as one string column.  Markup that is not part of the document
 text (comments, scripts, styles) is removed first, in document order, so a
 ``<table>`` mentioned inside a script or a table inside a comment never counts.
 Anchors are then matched with one regular expression; tables, rows and cells are
-found by splitting at their opening tags and cutting each piece at its closing tag
-(linear scans).  The results are arrays, so extracting a page is a projection: no
+found by splitting at their tags (linear scans).  The results are arrays, so extracting a page is a projection: no
 shuffle and no Python worker.
 
 Cell and anchor text follows the browser's text content: tags removed, character
 references decoded, surrounding white space removed.  Supported structure: table
 rows and cells with or without closing tags, ``colspan`` (cells are repeated over
-the columns they span), attribute values containing ``>``.  Not supported: tables
-nested inside table cells, ``rowspan``.
+the columns they span) and ``rowspan`` (repeated over the rows below), tables inside
+cells (each is a table of its own; the cell around it keeps its text), attribute values
+containing ``>``.
 """
 
 from __future__ import annotations
@@ -42,6 +42,10 @@ OTHER_QUOTED = r"""(?is)(?<=\s|\A)(?!href\s*=)[^\s"'=>/]++\s*=\s*(?:"[^"]*+"|'[^
 # colspan with up to four digits: larger values are clamped to 1000 anyway.
 COLSPAN = r"""(?is)(?:\A|\s)colspan\s*=\s*["']?\s*([0-9]{1,4})"""
 
+ROWSPAN = r"""(?is)(?:\A|\s)rowspan\s*=\s*["']?\s*([0-9]{1,5})"""
+# HTML's own limit; rowspan="0" spans all rows that follow.
+MAX_ROWSPAN = 65534
+
 # A character reference: decimal, hexadecimal or named, with its semicolon.
 ENTITY = r"&(?:#0*+[0-9]{1,7}|#[xX]0*+[0-9a-fA-F]{1,6}|[A-Za-z][A-Za-z0-9]{0,31});"
 
@@ -139,33 +143,80 @@ def anchors(markup: Column) -> Column:
 _OPEN_TAIL = r"^" + _ATTRS + r">"
 
 
-def _pieces_after(markup: Column, open_tag: str, close_tags: str) -> Column:
-    """The content of every element opened by ``open_tag``, in document order.
+def let(value: Column, body) -> Column:
+    """``body(v)`` with ``v`` bound to ``value``, which is computed once.
 
-    The markup is split at each opening tag (a linear scan); each piece loses its
-    tag's attributes and everything from the first closing tag in ``close_tags``
-    on.  An element without a closing tag ends where the next one opens.
+    A value used several times inside a lambda would otherwise be recomputed at
+    every use (for every row of a table, say).
     """
-    pieces = F.split(markup, r"(?i)<" + open_tag + r"\b", -1)
-    pieces = F.slice(pieces, 2, F.greatest(F.size(pieces) - 1, F.lit(0)))
-    cut = r"(?is)</(?:" + close_tags + r")\b.*\z"
-    return F.transform(pieces, lambda x: F.regexp_replace(F.regexp_replace(x, _OPEN_TAIL, ""), cut, ""))
+    return F.try_element_at(F.transform(F.array(value), body), F.lit(1))
 
 
 def table_markups(markup: Column) -> Column:
-    """The inner markup of every table (pass markup from :func:`visible_markup`)."""
-    return _pieces_after(markup, "table", "table")
+    """The inner markup of every table, in order of their opening tags.
+
+    Pass markup from :func:`visible_markup`.  The markup is split at every tag that opens
+    or closes a table; a table's markup is joined from the pieces up to its own closing
+    tag.  Pieces of tables nested in it lose their tags, so only their text counts.
+    """
+    pieces = F.split(markup, r"(?i)<(?=/?table\b)", -1)
+    pieces = F.slice(pieces, 2, F.greatest(F.size(pieces) - 1, F.lit(0)))
+
+    # How many tables are open after each piece's tag.
+    def depths_of(tags: Column) -> Column:
+        def after(depths: Column, tag: Column) -> Column:
+            before = F.coalesce(F.try_element_at(depths, F.size(depths)), F.lit(0))
+            now = F.when(tag.startswith("/"), F.greatest(before - 1, F.lit(0))).otherwise(before + 1)
+            return F.concat(depths, F.array(now))
+
+        # Position 0 of an array cannot be read, so the first depth is a constant 0.
+        return F.aggregate(tags, F.array(F.lit(0)), after)
+
+    def with_depths(tags: Column, depths: Column) -> Column:
+        def one(tag: Column, i: Column) -> Column:
+            own = F.element_at(depths, i + 2)
+            later = F.slice(depths, i + 3, F.size(depths))
+            closed_after = F.array_position(F.transform(later, lambda d: d < own), True).cast("int")
+            n = F.when(closed_after > 0, closed_after).otherwise(F.size(tags) - i)
+            parts = F.transform(
+                F.slice(tags, i + 1, n),
+                lambda part, k: F.when(
+                    F.element_at(depths, i + k + 2) > own, F.regexp_replace(F.concat(F.lit("<"), part), ANY_TAG, "")
+                ).otherwise(F.regexp_replace(part, _OPEN_TAIL, "")),
+            )
+            return F.when(~tag.startswith("/"), F.array_join(parts, ""))
+
+        return F.filter(F.transform(tags, one), lambda t: t.isNotNull())
+
+    return let(pieces, lambda tags: let(depths_of(tags), lambda depths: with_depths(tags, depths)))
 
 
 def row_markups(table_markup: Column) -> Column:
-    """The inner markup of every row of one table."""
-    return _pieces_after(table_markup, "tr", "tr|thead|tbody|tfoot|table")
+    """The inner markup of every row of one table.
+
+    The markup is split at each opening tag; each piece loses its tag's attributes and
+    everything from the row's end on.  A row without a closing tag ends where the next
+    one opens.
+    """
+    pieces = F.split(table_markup, r"(?i)<tr\b", -1)
+    pieces = F.slice(pieces, 2, F.greatest(F.size(pieces) - 1, F.lit(0)))
+    cut = r"(?is)</(?:tr|thead|tbody|tfoot)\b.*\z"
+    return F.transform(pieces, lambda x: F.regexp_replace(F.regexp_replace(x, _OPEN_TAIL, ""), cut, ""))
+
 
+def _span(attrs: Column, pattern: str) -> Column:
+    # Only cells that carry the attribute pay for parsing it; the digits are bounded
+    # by the pattern, so a plain cast cannot fail.
+    return F.when(attrs.rlike(pattern), F.regexp_extract(attrs, pattern, 1).cast("int"))
 
-def cell_values(row_markup: Column) -> Column:
-    """Values of one table row by column: a cell spanning k columns fills k slots.
 
-    An empty cell gives null.
+_SLOTS = "array<struct<value:string,down:int>>"
+
+
+def _cells(row_markup: Column) -> Column:
+    """(value, down) of every cell of a row, repeated over the columns it spans.
+
+    ``down`` is the number of rows it covers.  An empty cell has a null value.
     """
     pieces = F.split(row_markup, r"(?i)<t[dh]\b", -1)
     pieces = F.slice(pieces, 2, F.greatest(F.size(pieces) - 1, F.lit(0)))
@@ -173,22 +224,64 @@ def cell_values(row_markup: Column) -> Column:
     def one(x: Column) -> Column:
         attrs = F.regexp_extract(x, r"^(" + _ATTRS + r")>", 1)
         body = F.regexp_replace(F.regexp_replace(x, _OPEN_TAIL, ""), r"(?is)</t[dh]\b.*\z", "")
-        # Only cells that carry a colspan pay for parsing it; the digits are bounded
-        # by the pattern, so a plain cast cannot fail.
-        span = F.when(attrs.rlike(COLSPAN), F.regexp_extract(attrs, COLSPAN, 1).cast("int"))
-        span = F.least(F.greatest(F.coalesce(span, F.lit(1)), F.lit(1)), F.lit(1000))
-        value = F.nullif(text_content(body), F.lit(""))
-        return F.when(span > 1, F.array_repeat(value, span)).otherwise(F.array(value))
+        span = F.least(F.greatest(F.coalesce(_span(attrs, COLSPAN), F.lit(1)), F.lit(1)), F.lit(1000))
+        down = F.coalesce(_span(attrs, ROWSPAN), F.lit(1))
+        down = F.when(down.between(1, MAX_ROWSPAN), down).otherwise(MAX_ROWSPAN)
+        cell = F.struct(F.nullif(text_content(body), F.lit("")).alias("value"), down.alias("down"))
+        return F.array_repeat(cell, span)
 
     return F.flatten(F.transform(pieces, one))
 
 
+def row_values(rows: Column) -> Column:
+    """Values by column of consecutive rows of one table.
+
+    A cell fills every column and every row that it spans; an empty cell gives null.
+    """
+    def values(cells: Column) -> Column:
+        reaching_down = F.exists(cells, lambda r: F.exists(r, lambda c: c["down"] > 1))
+        return F.transform(F.when(reaching_down, _placed_rows(cells)).otherwise(cells),
+                           lambda r: F.transform(r, lambda c: c["value"]))
+
+    return let(F.transform(rows, _cells).cast(f"array<{_SLOTS}>"), values)
+
+
+def _placed_rows(rows: Column) -> Column:
+    """The rows' cells with those reaching down from above put in, new ones filling the free columns."""
+    def place(above: Column, cells: Column) -> Column:
+        taken = F.transform(above, lambda c, i: F.when(c["down"] > 1, i + 1))
+        slots = F.size(above) + F.size(cells)
+
+        def fill(taken: Column, free: Column) -> Column:
+            last_new = F.coalesce(F.try_element_at(free, F.nullif(F.size(cells), F.lit(0))), F.lit(0))
+            width = F.greatest(last_new, F.coalesce(F.array_max(taken), F.lit(0)))
+
+            def slot(p: Column) -> Column:
+                old = F.try_element_at(above, p)
+                new = F.try_element_at(cells, F.nullif(F.array_position(free, p).cast("int"), F.lit(0)))
+                kept = F.struct(old["value"].alias("value"), (old["down"] - 1).alias("down"))
+                return F.when(F.try_element_at(taken, p).isNotNull(), kept).otherwise(
+                    F.struct(new["value"].alias("value"), F.coalesce(new["down"], F.lit(1)).alias("down")))
+
+            return F.transform(F.slice(F.sequence(F.lit(1), width + 1), 1, width), slot)
+
+        return let(taken, lambda t: let(
+            F.filter(F.slice(F.sequence(F.lit(1), slots + 1), 1, slots), lambda p: F.try_element_at(t, p).isNull()),
+            lambda free: fill(t, free)))
+
+    def add(done: Column, cells: Column) -> Column:
+        last = F.coalesce(F.try_element_at(done, F.nullif(F.size(done), F.lit(0))), F.array().cast(_SLOTS))
+        return F.concat(done, F.array(let(last, lambda above: place(above, cells)).cast(_SLOTS)))
+
+    return F.aggregate(rows, F.array().cast(f"array<{_SLOTS}>"), add)
+
+
 def tables(markup: Column) -> Column:
     """Every table of the markup as rows of column values: array<array<array<string>>>.
 
     Pass markup from :func:`visible_markup` so hidden tables are left out.
     """
-    return F.transform(table_markups(markup), lambda t: F.transform(row_markups(t), cell_values))
+    return F.transform(table_markups(markup), lambda t: let(row_markups(t), row_values))
 
 
 def header_row_counts(markup: Column) -> Column:
