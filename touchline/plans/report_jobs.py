@@ -13,11 +13,12 @@ from touchline.operators import analyses as A
 from touchline.operators import audits, reports
 from touchline.operators.cleaning import clean_fixture_rows, clean_squad_rows
 from touchline.operators.model import LeagueModel
+from touchline.plans.analysis_jobs import DEFAULT_TEAM
 from touchline.plans.load import load_league_model
 from touchline.plans.model_jobs import lazy_model, stored_model
 from touchline.session import new_scratch_dir
 from touchline.sources import tables as src
-from touchline.sources.sinks import export_single_csv, read_csv_text, write_csv_text, write_if_rows
+from touchline.sources.sinks import export_csv_files, export_single_csv, read_csv_text, write_csv_text, write_if_rows
 
 
 def result_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,6 +28,19 @@ def result_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return result
 
 
+DOWNLOADS = (
+    A.top_scorers, A.most_decisive, A.most_disciplined, A.nationality_breakdown, A.team_goals, A.team_goal_averages,
+    A.standings, A.best_defences, A.top_scorer_per_team, A.matches_played,
+)
+
+
+def analysis_downloads(spark: SparkSession, data_dir: str, team: str = DEFAULT_TEAM) -> DataFrame:
+    """Every dashboard analysis as CSV files, for all teams and for ``team``; returns their records."""
+    model = stored_model(spark, data_dir)
+    results = {(f.__name__, choice or "All Teams"): f(model, choice) for f in DOWNLOADS for choice in (None, team)}
+    return export_csv_files(results, new_scratch_dir(spark, "downloads"))
+
+
 def staging_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staging player rows written as headed CSV and read back with the explicit schema."""
     rows = src.squad_rows(spark, data_dir)

@@ -59,6 +59,16 @@ SITE_PAGES = StructType([
     StructField("html", StringType(), True),
 ])
 
+RESULTS_GRIDS = StructType([
+    StructField("grid_id", LongType(), True),
+    StructField("competition", StringType(), True),
+    StructField("season", StringType(), True),
+    StructField("url", StringType(), True),
+    StructField("fetched_at", TimestampNTZType(), True),
+    StructField("http_status", IntegerType(), True),
+    StructField("html", StringType(), True),
+])
+
 LEAGUE_SEASONS = StructType([
     StructField("league_season_id", LongType(), True),
     StructField("competition", StringType(), True),

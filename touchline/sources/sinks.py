@@ -11,9 +11,10 @@
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
@@ -108,11 +109,12 @@ def read_staging_csv(spark: SparkSession, path: str, schema: StructType) -> Data
 def export_single_csv(df: DataFrame, folder: str, file_name: str = "result.csv") -> str:
     """Write a result as one CSV file in its row order and return the file's path.
 
-    The result is gathered into one partition by ``coalesce(1)``, which keeps the
-    order of an already sorted result; meant for dashboard-sized outputs.
+    One task writes the file, after sorting the rows by their place in the sorted result;
+    meant for dashboard-sized outputs.
     """
     part_dir = os.path.join(folder, "_parts")
-    df.coalesce(1).write.mode("overwrite").option("maxRecordsPerFile", 0).options(**CSV_WRITE_OPTIONS).csv(part_dir)
+    placed = df.select("*", F.monotonically_increasing_id().alias("_place"))
+    placed.repartition(1).sortWithinPartitions("_place").drop("_place").write.mode("overwrite").option("maxRecordsPerFile", 0).options(**CSV_WRITE_OPTIONS).csv(part_dir)
     spark = df.sparkSession
     jvm = spark._jvm
     conf = spark._jsc.hadoopConfiguration()
@@ -129,3 +131,28 @@ def export_single_csv(df: DataFrame, folder: str, file_name: str = "result.csv")
     else:
         fs.rename(parts[0], target)
     return os.path.join(folder, file_name)
+
+
+def export_csv_files(results: dict[tuple[str, str], DataFrame], folder: str) -> DataFrame:
+    """Write sorted results as one headed CSV file each, all in one job.
+
+    The file of key (a, c) lies in ``folder/files/analysis=a/choice=c``.  Returns the records
+    of all files: analysis, choice, record_no (0 for the header) and record.  A file is
+    written by one task, so this is meant for results a person downloads.
+    """
+    parts = []
+    for (analysis, choice), df in results.items():
+        key = [F.lit(analysis).alias("analysis"), F.lit(choice).alias("choice")]
+        header = df.sparkSession.range(1).select(*key, F.lit(-1).cast("long").alias("place"), F.lit(",".join(df.columns)).alias("record"))
+        # Ids grow with the order of a sorted result, across its partitions too.
+        rows = df.select(*key, F.monotonically_increasing_id().alias("place"),
+                         F.to_csv(F.struct(*df.columns), CSV_WRITE_OPTIONS).alias("record"))
+        parts += [header, rows]
+    number = F.row_number().over(Window.partitionBy("analysis", "choice").orderBy("place")) - 1
+    records_path = os.path.join(folder, "records")
+    reduce(DataFrame.unionByName, parts).select(
+        "analysis", "choice", number.cast("long").alias("record_no"), "record").write.parquet(records_path)
+    records = parts[0].sparkSession.read.parquet(records_path)
+    (records.repartition("analysis", "choice").sortWithinPartitions("analysis", "choice", "record_no").drop("record_no")
+     .write.option("maxRecordsPerFile", 0).partitionBy("analysis", "choice").text(os.path.join(folder, "files")))
+    return records

@@ -44,6 +44,11 @@ def league_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_parquet(spark, table_path(data_dir, "league_seasons"), schemas.LEAGUE_SEASONS)
 
 
+def results_grids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored fetches of the league seasons' results grids."""
+    return read_parquet(spark, table_path(data_dir, "results_grids"), schemas.RESULTS_GRIDS)
+
+
 def read_stream(spark: SparkSession, path: str, schema: StructType, max_files_per_trigger: int | None = None):
     """A Parquet table as a stream of appended files, oldest file first.
 
