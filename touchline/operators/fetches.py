@@ -27,7 +27,6 @@ def latest_fetch_times(staging: DataFrame, keys: list[str] = TEAM_SEASON,
 def latest_fetch_rows(staging: DataFrame, keys: list[str] = TEAM_SEASON,
                       time_col: str = "ScrapedAt") -> DataFrame:
     """Rows of ``staging`` that belong to the newest fetch of their team season."""
-    staging = spread(staging)
     latest = checked_broadcast(latest_fetch_times(staging, keys, time_col))
     return staging.join(latest, on=[*keys, time_col], how="left_semi").select(*staging.columns)
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from touchline.session import scratch_root
 
 BROADCAST_KEYS = 2_000_000
+PAGE_PARTITIONS = "touchline.page.partitions"
 
 
 def checked_broadcast(keys: DataFrame, max_rows: int | None = None) -> DataFrame:
@@ -27,18 +28,12 @@ def checked_broadcast(keys: DataFrame, max_rows: int | None = None) -> DataFrame
     return F.broadcast(keys) if keys.count() <= (BROADCAST_KEYS if max_rows is None else max_rows) else keys
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """``df`` dealt evenly over all cores when it has fewer partitions than cores.
+def spread(pages: DataFrame) -> DataFrame:
+    """``pages`` dealt over as many partitions as the session setting ``touchline.page.partitions`` says.
 
-    Large tables arrive in many file splits and are returned as they are; a small
-    file (one row group, one task) is spread before expensive per-row work, such as
-    parsing pages, so that work runs on every core.  Rows are dealt round-robin, not
-    by a key, so a hot key cannot land in one partition.  Streams are returned as they
-    are (each micro-batch keeps the parallelism of its files).
+    Without the setting, pages keep their file splits and are not shuffled.  Set it for a
+    table of few splits, whose pages would otherwise be read by few tasks.  Rows are dealt
+    round-robin, so a hot key cannot land in one partition; streams are returned as they are.
     """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
+    partitions = pages.sparkSession.conf.get(PAGE_PARTITIONS, None)
+    return pages if partitions is None or pages.isStreaming else pages.repartition(int(partitions))
