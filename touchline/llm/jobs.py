@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm import (chat_format, decontamination, jaccard_join, language_id, quality, source_mixing, token_archive,
-                           url_filter, vector_search, warc)
+from touchline.llm import (chat_format, decontamination, jaccard_join, language_id, language_model, quality, source_mixing,
+                           token_archive, url_filter, vector_search, warc, whitening)
 from touchline.llm.held_out import remainder
 from touchline.llm.scratch import temporary_folder
 from touchline.sources.tables import table_path
@@ -131,3 +131,24 @@ def page_archive(spark: SparkSession, data_dir: str) -> DataFrame:
         index = warc.write_archive(pages, folder)
         records = warc.read_captures(warc.look_up(pages, index, folder), folder, with_payload=False)
         return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to").checkpoint()
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first 16 whitened principal components of every vector, one row each.
+
+    Components become whole steps of 1/64 first, so that sums are exact.  ``deviation`` is
+    null where it does not fit 64 bits.
+    """
+    vectors = _table(spark, data_dir, "embeddings").select(
+        "vec_id", whitening.stepped(F.col("embedding"), 64, 1_000_000).alias("vector"))
+    return whitening.whiten(vectors).withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-probability of every document under a language model, and under word counts alone.
+
+    Held-out documents, a seventh of all, are not learned from.
+    """
+    scores = language_model.score_texts(_table(spark, data_dir, "documents"), remainder(F.col("doc_id"), 7) != 2)
+    return scores.select("doc_id", (remainder(F.col("doc_id"), 7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                         "base_score", "score")
