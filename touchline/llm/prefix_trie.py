@@ -10,7 +10,7 @@ total over a subtree is the difference between its two arcs.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +20,9 @@ from pyspark.sql import functions as F
 NODES_AT_ONCE = 200_000
 SIBLING_BITS = 8
 IDS_AT_ONCE = 1 << 16
+BROADCAST_RUNS = 100_000
 
+_SUMS = ("arcs", "leaves", "saved")
 _STEPS = "conv long, depth long, a long, b long, up_a long, up_b long, branch long, chars long, ends boolean"
 _WALKED = ("conv long, depth long, up long, n_convs long, n_children long, a long, b long, "
            "enter_run string, enter_arcs long, enter_leaves long, enter_saved long, "
@@ -166,20 +168,22 @@ def _walk(linked: DataFrame) -> DataFrame:
     return near.mapInArrow(walk, _WALKED)
 
 
-def _rank(runs: DataFrame) -> DataFrame:
-    """Sums over each run and all that follow it, by pointer doubling.
+def _rank(runs: DataFrame) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
+    """Sums over each run and all that follow it, by pointer doubling, and how to join them.
 
-    After k rounds a run's sums cover the 2**k runs from it on.
+    After k rounds a run's sums cover the 2**k runs from it on.  Runs are counted first: up to
+    ``BROADCAST_RUNS`` are sent to all tasks, more are shuffled.
     """
-    while True:
-        runs = runs.checkpoint()
-        done = runs.filter("next IS NULL")
-        if runs.filter("next IS NOT NULL").isEmpty():
-            return done
-        further = runs.select(F.col("run").alias("next"), F.col("next").alias("then"), *(F.col(c).alias(f"{c}_on") for c in ("arcs", "leaves", "saved")))
-        moved = runs.filter("next IS NOT NULL").join(further, "next").select(
-            "run", F.col("then").alias("next"), *((F.col(c) + F.col(f"{c}_on")).alias(c) for c in ("arcs", "leaves", "saved")))
-        runs = done.unionByName(moved)
+    runs = runs.checkpoint()
+    count = runs.count()
+    offered = F.broadcast if count <= BROADCAST_RUNS else lambda table: table
+    tasks = max(runs.sparkSession.sparkContext.defaultParallelism, count // BROADCAST_RUNS)
+    while not runs.filter("next IS NOT NULL").isEmpty():
+        further = runs.select(F.col("run").alias("next"), F.col("next").alias("then"), *(F.col(c).alias(f"{c}_on") for c in _SUMS))
+        moved = runs.filter("next IS NOT NULL").join(offered(further), "next").select(
+            "run", F.col("then").alias("next"), *((F.col(c) + F.col(f"{c}_on")).alias(c) for c in _SUMS))
+        runs = runs.filter("next IS NULL").unionByName(moved).coalesce(tasks).checkpoint()
+    return runs, offered
 
 
 def conversation_trie(chats: DataFrame, id_col: str = "conv_id", turns_col: str = "turns") -> DataFrame:
@@ -205,9 +209,9 @@ def conversation_trie(chats: DataFrame, id_col: str = "conv_id", turns_col: str
     nodes = steps.groupBy("a", "b").agg(F.min("conv").alias("conv"), F.count("*").alias("n_convs"), *map(
         same, ("depth", "up_a", "up_b", "branch", "chars"))).checkpoint()
     walked = _walk(_linked(nodes)).checkpoint()
-    ranked = _rank(walked.select(F.inline("runs")))
+    ranked, offered = _rank(walked.select(F.inline("runs")))
     total = 2 * walked.count()
-    side = lambda name: ranked.select(F.col("run").alias(f"{name}_run"), *(F.col(c).alias(f"{name}_{c}_left") for c in ("arcs", "leaves", "saved")))
+    side = lambda name: offered(ranked.select(F.col("run").alias(f"{name}_run"), *(F.col(c).alias(f"{name}_{c}_left") for c in _SUMS)))
     left = lambda name, value: F.col(f"{name}_{value}_left") - F.col(f"{name}_{value}")
     nodes = walked.drop("runs").join(side("enter"), "enter_run").join(side("exit"), "exit_run")
     nodes = nodes.join(_id_digests(steps.filter("ends").select("a", "b", "conv")), ["a", "b"], "left")
