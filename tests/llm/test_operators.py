@@ -12,11 +12,12 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from touchline.llm import (chat_format, decontamination, jaccard_join, jobs, language_id, quality, source_mixing, url_filter,
-                           vector_search, warc)
+from touchline.llm import (chat_format, decontamination, jaccard_join, jobs, language_id, quality, source_mixing, token_archive,
+                           url_filter, vector_search, warc)
 from touchline.llm.huffman import Codebook, code_lengths
 from touchline.llm.scratch import temporary_folder
 
@@ -190,6 +191,20 @@ def test_token_files_give_back_every_id(docs):
     assert sorted(map(tuple, jobs.write_and_read_tokens(docs).collect())) == expected
 
 
+def test_words_are_encoded_like_whole_texts():
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], jobs.TOKENIZER_FILE)
+    rng = random.Random(8)
+    parts = ["don't", "'S", "ab", "É", "e\u0301", "İ", "ΑΣ", "ß", "12", "½", "ª", "!?", "_", "\u00a0", "\u0085", "<|endoftext|>", "漢", "ǅ", "\x00", "-"]
+    words = ["".join(rng.choices(parts, k=rng.randint(1, 4))) for _ in range(3000)]
+    texts = [" ".join(rng.choices(words, k=9)) for _ in range(600)] + ["", None]
+    ids, ends = token_archive.WordEncoder(path).encode(pa.array(texts), jobs.END_ID)
+    library = Tokenizer.from_file(path)
+    for text, a, b in zip(texts, ends[:-1], ends[1:], strict=True):
+        assert ids[a:b].tolist() == library.encode(text or "", add_special_tokens=False).ids + [jobs.END_ID], text
+
+
 def test_search_equals_sorting_all_products(spark, monkeypatch):
     rng = np.random.default_rng(3)
     vectors = [(i, [float(x) for x in rng.normal(size=40)]) for i in range(150)]

@@ -13,9 +13,11 @@ checkpoint bit offsets as 64-bit numbers, and the data.
 
 from __future__ import annotations
 
+import json
 import os
 import struct
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,11 +33,66 @@ from touchline.llm.text_arrays import bounded_slices, gather_ranges, words_of
 MAGIC = b"HUFFIDS1"
 BLOCK_BYTES = 1 << 20
 FILE_IDS = 32 << 20
-KNOWN_WORDS = 300_000
+KNOWN_WORDS = 150_000
+KNOWN_PIECES = 300_000
+WORD_BREAK = "\n"
 
 _TOKENIZERS: dict[str, tuple] = {}
 
 
+class PieceEncoder:
+    """The ids of words from those of their pieces, for lower-casing byte-level BPE tokenizers.
+
+    Such a tokenizer cuts words by a pattern and encodes each piece alone; words have far fewer
+    different pieces than there are words.  Only printable words of Latin letters without combining
+    marks are taken, for which normalisation is lower-casing; the library encodes the others.
+    """
+
+    BEYOND_LATIN = "\u0250"
+    STEPS = (["NFC", "Replace", "Lowercase"], ["Split", "ByteLevel"])
+
+    def __init__(self, library, settings: dict):
+        import regex
+        from tokenizers import pre_tokenizers
+
+        split = settings["pre_tokenizer"]["pretokenizers"][0]
+        self._cut = regex.compile(f"{split['pattern']['Regex']}|\n").findall
+        self._model = library.model
+        self._bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self._added = [token["content"] for token in settings["added_tokens"]]
+        self._known: dict[str, bytes] = {}
+
+    @classmethod
+    def of(cls, library) -> PieceEncoder | None:
+        """An encoder, or None for a tokenizer that works otherwise."""
+        settings = json.loads(library.to_str())
+        steps = [[step["type"] for step in (settings[kind] or {}).get(part, [])]
+                 for kind, part in (("normalizer", "normalizers"), ("pre_tokenizer", "pretokenizers"))]
+        if steps != [*cls.STEPS] or settings["model"]["type"] != "BPE":
+            return None
+        split, to_bytes = settings["pre_tokenizer"]["pretokenizers"]
+        plain = split["behavior"] == "Removed" and split["invert"] and not to_bytes["add_prefix_space"] and not to_bytes["use_regex"]
+        return cls(library, settings) if plain and "Regex" in split["pattern"] else None
+
+    def takes(self, word: str) -> bool:
+        return word.isprintable() and (word.isascii() or max(word) < self.BEYOND_LATIN) and not any(token in word for token in self._added)
+
+    def encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words in a row, and the number of ids of each."""
+        pieces = self._cut("\n".join([*words, ""]).lower())
+        new = set(pieces).difference(self._known)
+        if len(self._known) + len(new) > KNOWN_PIECES:
+            new, self._known = set(pieces), {}
+        self._known[WORD_BREAK] = b""
+        for piece in new - {WORD_BREAK}:
+            text = piece if piece.isascii() else self._bytes.pre_tokenize_str(piece)[0][0]
+            self._known[piece] = array("I", [token.id for token in self._model.tokenize(text)]).tobytes()
+        found = list(map(self._known.__getitem__, pieces))
+        ends = np.cumsum(np.fromiter(map(len, found), np.int64, len(found)) // 4)
+        breaks = np.fromiter(map(WORD_BREAK.__eq__, pieces), bool, len(pieces))
+        return np.frombuffer(b"".join(found), np.uint32), np.diff(ends[breaks], prepend=0)
+
+
 class WordEncoder:
     """Encodes texts word by word, remembering the ids of words met before.
 
@@ -51,6 +108,7 @@ class WordEncoder:
         self._library = Tokenizer.from_file(path)
         self.size = self._library.get_vocab_size(with_added_tokens=True)
         self.dtype = np.uint16 if self.size <= 1 << 16 else np.uint32
+        self._pieces = PieceEncoder.of(self._library)
         self.forget()
         ids = lambda text: self._library.encode(text, add_special_tokens=False).ids
         if ids("a b\tc\n") != ids("a") + ids("b") + ids("c"):
@@ -69,14 +127,20 @@ class WordEncoder:
         self._flat, self._ends = np.zeros(0, self.dtype), np.zeros(0, np.int64)
 
     def _learn(self, words: list[str]) -> None:
-        """Encode words in one call that also says which word each id belongs to."""
-        if not words:
-            return
-        found = self._library.encode(words, is_pretokenized=True, add_special_tokens=False)
-        counts = np.bincount(np.array(found.word_ids, np.int64), minlength=len(words))
+        """Encode new words: by their pieces, or in one library call that says which word each id belongs to."""
+        if self._pieces:
+            taken = [w for w in words if self._pieces.takes(w)]
+            if taken:
+                self._remember(taken, *self._pieces.encode(taken))
+            words = [w for w in words if w not in self._known] if len(taken) < len(words) else []
+        if words:
+            found = self._library.encode(words, is_pretokenized=True, add_special_tokens=False)
+            self._remember(words, found.ids, np.bincount(np.array(found.word_ids, np.int64), minlength=len(words)))
+
+    def _remember(self, words: list[str], ids: np.ndarray | list[int], counts: np.ndarray) -> None:
         self._known.update(zip(words, range(len(self._ends), len(self._ends) + len(words)), strict=True))
         self._ends = np.concatenate([self._ends, np.cumsum(counts) + len(self._flat)])
-        self._flat = np.concatenate([self._flat, np.array(found.ids, self.dtype)])
+        self._flat = np.concatenate([self._flat, np.array(ids, self.dtype)])
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, each followed by ``end_id``, and the ``len + 1`` offsets."""
@@ -105,7 +169,7 @@ def tokenize(docs: DataFrame, id_col: str, text_col: str, tokenizer: str, end_id
                 ids, ends = encoder.encode(batch[1][a:b], end_id)
                 yield pa.RecordBatch.from_arrays([batch[0][a:b], pa.array(
                     [ids[i:j].tobytes() for i, j in zip(ends[:-1], ends[1:], strict=True)], pa.binary())], ["doc", "ids"])
-        encoder.forget()  # the worker may serve other jobs next
+        encoder.forget()  # all but the pieces: the worker may serve other jobs next
 
     return docs.select(F.col(id_col).cast("long"), F.col(text_col)).mapInArrow(encode, "doc long, ids binary")
 
