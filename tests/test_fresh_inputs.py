@@ -21,7 +21,7 @@ from touchline.sources.sinks import export_single_csv
 
 def test_newer_fetch_in_a_replaced_file_counts(spark, small_dir, tmp_path):
     for name in ("squad_rows", "fixture_rows"):
-        shutil.copy(os.path.join(small_dir, f"{name}.parquet"), tmp_path)
+        shutil.copyfile(os.path.join(small_dir, f"{name}.parquet"), tmp_path / f"{name}.parquet")
     before = spark_rows(model_jobs.clean_fixture_rows(spark, str(tmp_path)))
     standings = spark_rows(analysis_jobs.standings(spark, str(tmp_path)))
     table = src.fixture_rows(spark, small_dir).toPandas()
@@ -36,7 +36,7 @@ def test_newer_fetch_in_a_replaced_file_counts(spark, small_dir, tmp_path):
 
 
 def test_match_tables_need_no_player_rows(spark, small_dir, tmp_path):
-    shutil.copy(os.path.join(small_dir, "fixture_rows.parquet"), tmp_path)
+    shutil.copyfile(os.path.join(small_dir, "fixture_rows.parquet"), tmp_path / "fixture_rows.parquet")
     assert model_jobs.dim_competitions(spark, str(tmp_path)).count() > 0
     assert model_jobs.match_results(spark, str(tmp_path)).count() > 0
 
