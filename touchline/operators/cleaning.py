@@ -140,8 +140,8 @@ def clean_fixture_rows(fixture_rows: DataFrame) -> DataFrame:
     return typed_fixture_rows(latest_fetch_rows(fixture_rows))
 
 
-def typed_fixture_rows(newest: DataFrame) -> DataFrame:
-    """:func:`clean_fixture_rows` of rows that are already those of the newest fetches."""
+def typed_fixture_rows(newest: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """:func:`clean_fixture_rows` of rows that are already those of the newest fetches (``carry``: columns kept too)."""
     rows = newest.filter(fixture_row_kept())
     date = parsed_date(F.col("Date"))
     gf, ga = F.col("GF"), F.col("GA")
@@ -157,6 +157,7 @@ def typed_fixture_rows(newest: DataFrame) -> DataFrame:
         "Opponent",
         "League",
         "Season",
+        *carry,
     )
 
 

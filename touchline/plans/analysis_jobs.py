@@ -123,3 +123,8 @@ def matches_played_one_team(spark: SparkSession, data_dir: str, team: str = DEFA
 def home_away_standings(spark: SparkSession, data_dir: str, team: str | None = None) -> DataFrame:
     """Standings per team name split into home and away results."""
     return A.home_away_standings(stored_model(spark, data_dir), team)
+
+
+def rankings_every_choice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three top-ten player rankings of all teams and of every single team."""
+    return A.rankings_every_choice(stored_model(spark, data_dir))
