@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
+from itertools import product
 
 import pytest
 
@@ -16,8 +17,8 @@ from touchline.operators.cleaning import typed_fixture_rows
 from touchline.operators.clubs import connected_names
 from touchline.operators.fetches import latest_fetch_rows
 from touchline.operators.grids import newest_grids
-from touchline.plans import analysis_jobs, form_jobs
-from touchline.plans.model_jobs import stored_model
+from touchline.plans import analysis_jobs, form_jobs, report_jobs
+from touchline.plans.model_jobs import match_model, stored_model
 from touchline.sources import tables as src
 
 
@@ -95,3 +96,17 @@ def test_prepared_rankings_equal_single_ones(spark, small_dir):
         for choice in (None, *sorted(teams)[:2]):
             rows = [(i + 1, *r, *[None] * (7 - len(r))) for i, r in enumerate(map(tuple, getattr(A, analysis)(model, choice).collect()))]
             assert found[analysis, choice or A.ALL_TEAMS] == rows
+
+
+def test_totals_count_a_match_once(spark, odd_dir):
+    model = match_model(spark, odd_dir)
+    teams = {r.idequipe: r.nomequipe for r in model.equipe.collect()}
+    leagues = {r.idcompetition: r.nomcompetition for r in model.competition.collect()}
+    years = {r.id_saison: r.annee for r in model.saison.collect()}
+    expected = defaultdict(int)
+    for m in model.match.collect():
+        names = {teams[m.idteamhome], teams[m.idteam__away], None}
+        for league, year, name in product((leagues[m.id_competition], None), (years[m.id_saison], None), names):
+            expected[league, year, name] += 1
+    rows = report_jobs.match_totals(spark, odd_dir).collect()
+    assert {(r.nomcompetition, r.annee, r.nomequipe): r.matchs for r in rows} == expected and len(rows) == len(expected)

@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 
 from touchline import schemas
 from touchline.operators import analyses as A
-from touchline.operators import audits, reports
+from touchline.operators import audits, reports, totals
 from touchline.operators.cleaning import clean_fixture_rows, clean_squad_rows
 from touchline.operators.model import LeagueModel
 from touchline.plans.analysis_jobs import DEFAULT_TEAM
 from touchline.plans.load import load_league_model
-from touchline.plans.model_jobs import lazy_model, stored_model
+from touchline.plans.model_jobs import lazy_model, match_model, stored_model
 from touchline.session import new_scratch_dir
 from touchline.sources import tables as src
 from touchline.sources.sinks import export_csv_files, export_single_csv, read_csv_text, write_csv_text, write_if_rows
@@ -105,3 +105,15 @@ def staging_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     quarantine, counts = audits.staging_rejects(src.squad_rows(spark, data_dir), src.fixture_rows(spark, data_dir))
     write_if_rows(quarantine, os.path.join(new_scratch_dir(spark, "quarantine"), "staging_rejects"))
     return counts
+
+
+def match_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Matches per competition, season and team and all their totals, from stored partial counts.
+
+    The partial counts are stored by competition and season; a later run need only replace
+    those of the league seasons that changed.
+    """
+    folder = new_scratch_dir(spark, "match-counts")
+    totals.season_totals(match_model(spark, data_dir)).write.partitionBy("nomcompetition", "annee").parquet(folder)
+    stored = spark.read.schema("nomequipe string, matchs long, nomcompetition string, annee string").parquet(folder)
+    return totals.match_totals(stored)
