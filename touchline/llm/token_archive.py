@@ -35,6 +35,7 @@ BLOCK_BYTES = 1 << 20
 FILE_IDS = 32 << 20
 KNOWN_WORDS = 150_000
 KNOWN_PIECES = 300_000
+WORDS_AT_ONCE = 64
 WORD_BREAK = "\n"
 
 _TOKENIZERS: dict[str, tuple] = {}
@@ -48,7 +49,6 @@ class PieceEncoder:
     marks are taken, for which normalisation is lower-casing; the library encodes the others.
     """
 
-    BEYOND_LATIN = "\u0250"
     STEPS = (["NFC", "Replace", "Lowercase"], ["Split", "ByteLevel"])
 
     def __init__(self, library, settings: dict):
@@ -57,6 +57,7 @@ class PieceEncoder:
 
         split = settings["pre_tokenizer"]["pretokenizers"][0]
         self._cut = regex.compile(f"{split['pattern']['Regex']}|\n").findall
+        self._beyond = regex.compile("[\u0250-\U0010ffff]").search
         self._model = library.model
         self._bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self._added = [token["content"] for token in settings["added_tokens"]]
@@ -74,8 +75,16 @@ class PieceEncoder:
         plain = split["behavior"] == "Removed" and split["invert"] and not to_bytes["add_prefix_space"] and not to_bytes["use_regex"]
         return cls(library, settings) if plain and "Regex" in split["pattern"] else None
 
-    def takes(self, word: str) -> bool:
-        return word.isprintable() and (word.isascii() or max(word) < self.BEYOND_LATIN) and not any(token in word for token in self._added)
+    def _takes(self, text: str) -> bool:
+        return text.isprintable() and (text.isascii() or self._beyond(text) is None) and not any(token in text for token in self._added)
+
+    def taken(self, words: list[str]) -> list[str]:
+        """The words that can be encoded here; portions without any other word are passed at once."""
+        out = []
+        for start in range(0, len(words), WORDS_AT_ONCE):
+            portion = words[start: start + WORDS_AT_ONCE]
+            out += portion if self._takes("".join(portion)) else filter(self._takes, portion)
+        return out
 
     def encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all words in a row, and the number of ids of each."""
@@ -129,7 +138,7 @@ class WordEncoder:
     def _learn(self, words: list[str]) -> None:
         """Encode new words: by their pieces, or in one library call that says which word each id belongs to."""
         if self._pieces:
-            taken = [w for w in words if self._pieces.takes(w)]
+            taken = self._pieces.taken(words)
             if taken:
                 self._remember(taken, *self._pieces.encode(taken))
             words = [w for w in words if w not in self._known] if len(taken) < len(words) else []
