@@ -61,19 +61,23 @@ def latest_page_fetches(pages: DataFrame) -> DataFrame:
     )
 
 
-def page_fetch_errors(pages: DataFrame) -> DataFrame:
-    """Fetches that yield no data, each with the first reason that applies.
+def fetch_problem() -> Column:
+    """Why a fetch yields no data, null when nothing is wrong; the first reason that applies.
 
     'status' (not 200), 'empty' (no page source, or only white space), 'no_table'
     (no <table> element outside comments, scripts and styles).
     """
     html = F.col("html")
-    reason = (
+    return (
         F.when(F.col("http_status") != 200, F.lit("status"))
         .when(html.isNull() | (strip_edges(html) == ""), F.lit("empty"))
         .when(~visible_markup(html).rlike(r"(?i)<table\b"), F.lit("no_table"))
     )
+
+
+def page_fetch_errors(pages: DataFrame) -> DataFrame:
+    """Fetches that yield no data, each with its :func:`fetch_problem` as ``reason``."""
     return (
-        spread(pages).select("page_id", "url", "fetched_at", "http_status", reason.alias("reason"))
+        spread(pages).select("page_id", "url", "fetched_at", "http_status", fetch_problem().alias("reason"))
         .filter(F.col("reason").isNotNull())
     )
