@@ -130,6 +130,11 @@ class WordEncoder:
             _TOKENIZERS[path] = cls(path)
         return _TOKENIZERS[path]
 
+    @staticmethod
+    def release() -> None:
+        """Free the memory of this worker process's encoders; a later use loads them again."""
+        _TOKENIZERS.clear()
+
     def forget(self) -> None:
         """Known words by place; the ids of the word at place ``i`` end at ``_ends[i]``."""
         self._known: dict[str, int] = {}
@@ -187,6 +192,7 @@ def id_counts(coded: DataFrame, dtype: np.dtype) -> np.ndarray:
     """Count of every id over the whole corpus; at most one row per id reaches the driver."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        WordEncoder.release()  # counting begins when every text is encoded
         totals = np.zeros(0, np.int64)
         for batch in batches:
             for a, b in bounded_slices(batch[0]):
