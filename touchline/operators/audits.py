@@ -46,8 +46,11 @@ def load_failures(squad_rows: DataFrame, fixture_rows: DataFrame) -> DataFrame:
     return newest_load_failures(latest_fetch_rows(squad_rows), latest_fetch_rows(fixture_rows))
 
 
-def newest_load_failures(newest_squads: DataFrame, newest_fixtures: DataFrame) -> DataFrame:
-    """:func:`load_failures` of rows that are already those of the newest fetches."""
+def newest_load_failures(newest_squads: DataFrame, newest_fixtures: DataFrame, teams: DataFrame | None = None) -> DataFrame:
+    """:func:`load_failures` of rows that are already those of the newest fetches.
+
+    ``teams``: the :func:`~touchline.operators.model.team_keys` of the match rows, if at hand.
+    """
     fixtures = newest_fixtures.filter(fixture_row_kept())
     date, gf, ga, result = F.col("Date"), F.col("GF"), F.col("GA"), F.col("Result")
     checks = [
@@ -59,12 +62,13 @@ def newest_load_failures(newest_squads: DataFrame, newest_fixtures: DataFrame) -
         F.array(*[F.when(bad, F.struct(F.lit(r).alias("reason"), v.alias("value"))) for r, bad, v in checks]),
         lambda x: x.isNotNull(),
     )
+    any_bad = reduce(Column.__or__, [bad for _, bad, _ in checks])
     fixture_failures = (
-        fixtures.select("League", "Season", "Team", F.explode(reasons).alias("f"))
+        fixtures.filter(any_bad).select("League", "Season", "Team", F.explode(reasons).alias("f"))
         .select(F.lit("fixture_rows").alias("table_name"), "League", "Season", "Team", "f.reason", "f.value")
     )
     players = newest_squads.filter(squad_row_kept())
-    known = team_keys(typed_fixture_rows(newest_fixtures)).withColumnRenamed("name", "Team")
+    known = (team_keys(typed_fixture_rows(newest_fixtures)) if teams is None else teams).withColumnRenamed("name", "Team")
     player_failures = players.join(known, on=TEAM_SEASON, how="left_anti").select(
         F.lit("squad_rows").alias("table_name"), "League", "Season", "Team",
         F.lit("unknown_team").alias("reason"), F.col("Team").alias("value"),

@@ -1,8 +1,8 @@
 """The strict model load: staging rows in, seven validated tables out.
 
 The load validates every kept staging row first (one pass producing the
-failure report) and writes nothing when anything would fail.  The keyed player
-and match rows are persisted while the seven tables are written, so cleaning
+failure report) and writes nothing when anything would fail.  The team names and the keyed
+player and match rows are persisted while the seven tables are written, so cleaning
 and key computation run once per load, not once per table.
 """
 
@@ -15,12 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline import schemas
-from touchline.operators.audits import newest_load_failures
+from touchline.operators.audits import FAILURE_COLUMNS, newest_load_failures
 from touchline.operators.cleaning import typed_fixture_rows, typed_squad_rows
 from touchline.operators.fetches import latest_fetch_rows
 from touchline.operators.model import (
     competition_table,
-    equipe_table,
+    equipe_of_keys,
     joueur_table,
     keyed_home_matches,
     keyed_players,
@@ -28,6 +28,7 @@ from touchline.operators.model import (
     resultatmatch_table,
     saison_table,
     statistiquejoueur_table,
+    team_keys,
 )
 from touchline.sources.model_store import read_model_table, write_model_table
 
@@ -39,9 +40,13 @@ class LoadValidationError(ValueError):
     """The staging rows hold values the strict load cannot store."""
 
 
-def validate_newest(newest_squads: DataFrame, newest_fixtures: DataFrame) -> None:
-    """Raise :class:`LoadValidationError` quoting the first failures of newest-fetch rows, if any."""
-    bad = newest_load_failures(newest_squads, newest_fixtures).limit(QUOTED_FAILURES).collect()
+def validate_newest(newest_squads: DataFrame, newest_fixtures: DataFrame, teams: DataFrame) -> None:
+    """Raise :class:`LoadValidationError` quoting the first failures of newest-fetch rows, if any.
+
+    Sorted failures are found by all tasks at once; a limit alone would try one partition after another.
+    """
+    failures = newest_load_failures(newest_squads, newest_fixtures, teams)
+    bad = failures.orderBy(*FAILURE_COLUMNS).limit(QUOTED_FAILURES).collect()
     if bad:
         lines = "; ".join(f"{r.reason} {r.value!r} ({r.table_name} {r.League} {r.Season} {r.Team})" for r in bad)
         raise LoadValidationError(f"staging rows would fail the load: {lines}")
@@ -62,16 +67,16 @@ def load_league_model(spark: SparkSession, squad_rows: DataFrame, fixture_rows:
 def _validate_and_write(squad_rows: DataFrame, fixture_rows: DataFrame, model_dir: str,
                         placeholder_stats: bool) -> None:
     squads, fixtures = latest_fetch_rows(squad_rows), latest_fetch_rows(fixture_rows)
-    validate_newest(squads, fixtures)
-    clean_s = typed_squad_rows(squads, placeholder_stats=placeholder_stats)
-    clean_f = typed_fixture_rows(fixtures).persist(StorageLevel.MEMORY_AND_DISK)
-    players = keyed_players(clean_s).persist(StorageLevel.MEMORY_AND_DISK)
+    clean_f = typed_fixture_rows(fixtures)
+    teams = team_keys(clean_f).persist(StorageLevel.MEMORY_AND_DISK)
+    players = keyed_players(typed_squad_rows(squads, placeholder_stats=placeholder_stats)).persist(StorageLevel.MEMORY_AND_DISK)
     home = keyed_home_matches(clean_f).persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        validate_newest(squads, fixtures, teams)
         tables = {
-            "competition": competition_table(clean_f),
-            "saison": saison_table(clean_f),
-            "equipe": equipe_table(clean_f),
+            "competition": competition_table(teams),
+            "saison": saison_table(teams),
+            "equipe": equipe_of_keys(teams),
             "joueur": joueur_table(players),
             "match": match_table(home),
             "resultatmatch": resultatmatch_table(home),
@@ -80,7 +85,7 @@ def _validate_and_write(squad_rows: DataFrame, fixture_rows: DataFrame, model_di
         for name, df in tables.items():
             write_model_table(df, model_dir, name)
     finally:
-        for df in (home, players, clean_f):
+        for df in (home, players, teams):
             df.unpersist()
 
 

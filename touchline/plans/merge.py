@@ -1,4 +1,4 @@
-"""Merging staging batches into a stored model, league season by league season.
+"""Merging staging batches into a stored model, by groups of league seasons.
 
 The store under ``store_dir`` holds
 
@@ -6,22 +6,22 @@ The store under ``store_dir`` holds
   team season seen so far, each row tagged with the batch that brought it;
 * ``model/<table>``: the seven model tables.
 
-Everything except ``competition`` and ``saison`` is partitioned by (League,
-Season): a team season's rows, and every model row derived from them, live in
-its league season's partition, because the teams of a league season come from
-all of that season's listings.  A batch therefore only rewrites the league
-seasons it touches, including those left without rows; the two small dimensions are
-rebuilt from the stored teams.
+Everything except ``competition`` and ``saison`` is partitioned by groups of league
+seasons (see :mod:`touchline.sources.partitioned`): a team season's rows, and every
+model row derived from them, live in its league season's group, because the teams of
+a league season come from all of that season's listings.  A batch therefore only
+rewrites the groups it touches, including those left without rows; the two small
+dimensions are rebuilt from the stored teams.
 
 Merging batch ``b``:
 
-1. newest fetches per team season over (stored rows of the touched league
-   seasons, minus rows an earlier attempt of ``b`` stored) + (rows of ``b``);
+1. newest fetches per team season over (stored rows of the touched groups,
+   minus rows an earlier attempt of ``b`` stored) + (rows of ``b``);
    a late older fetch drops out, rows of one fetch split over batches stay
    together, replaying ``b`` gives the same rows;
 2. the merged rows are written to a scratch folder and validated as a strict
    load would; on any failure nothing in the store changes;
-3. the model of the touched league seasons is built from the merged rows and
+3. the model of the touched groups is built from the merged rows and
    written over those partitions, then the merged staging rows.
 
 Model ids are computed from row content, so the stored model equals what a full
@@ -44,34 +44,36 @@ from touchline.operators.cleaning import typed_fixture_rows, typed_squad_rows
 from touchline.operators.keys import competition_id, season_id
 from touchline.operators.model import (
     LeagueModel,
-    equipe_table,
+    equipe_of_keys,
     joueur_table,
     keyed_home_matches,
     keyed_players,
     match_table,
     resultatmatch_table,
     statistiquejoueur_table,
+    team_keys,
 )
 from touchline.plans.load import validate_newest
 from touchline.operators.joins import checked_broadcast
 from touchline.session import temporary_folder
 from touchline.sources.partitioned import (
     BATCH_COL,
-    PARTITION,
+    LEAGUE_SEASON,
+    group_of,
     merged_newest_fetches,
     read_partitions,
     tagged_schema,
-    with_partition_columns,
+    with_league_season,
     write_partitions,
 )
 
 
-# Tables without league-season partitions, rebuilt from the stored teams by every merge.
+# Tables without partitions, rebuilt from the stored teams by every merge.
 SMALL_DIMENSIONS = ("competition", "saison")
 
 
 def _stored_model_schema(name: str) -> StructType:
-    return with_partition_columns(schemas.MODEL_TABLES[name])
+    return with_league_season(schemas.MODEL_TABLES[name])
 
 
 def _staging_path(store_dir: str, name: str) -> str:
@@ -82,11 +84,11 @@ def _model_path(store_dir: str, name: str) -> str:
     return os.path.join(store_dir, "model", name)
 
 
-def _model_of_league_seasons(clean_f: DataFrame, players: DataFrame, home: DataFrame) -> dict[str, DataFrame]:
+def _model_of_league_seasons(teams: DataFrame, players: DataFrame, home: DataFrame) -> dict[str, DataFrame]:
     """The partitioned model tables, each with its League and Season columns."""
-    carry = tuple(PARTITION)
+    carry = tuple(LEAGUE_SEASON)
     return {
-        "equipe": equipe_table(clean_f, carry),
+        "equipe": equipe_of_keys(teams, carry),
         "joueur": joueur_table(players, carry),
         "match": match_table(home, carry),
         "resultatmatch": resultatmatch_table(home, carry),
@@ -104,7 +106,7 @@ def merge_staging_batch(spark: SparkSession, squad_batch: DataFrame, fixture_bat
 def _merge_batch(spark: SparkSession, squad_batch: DataFrame, fixture_batch: DataFrame,
                  store_dir: str, batch_id: int) -> None:
     touched = checked_broadcast(
-        squad_batch.select(*PARTITION).unionByName(fixture_batch.select(*PARTITION)).distinct()
+        squad_batch.select(group_of()).unionByName(fixture_batch.select(group_of())).distinct()
     )
     with temporary_folder(spark, f"merge-{batch_id}") as scratch:
         merged = {}
@@ -117,17 +119,17 @@ def _merge_batch(spark: SparkSession, squad_batch: DataFrame, fixture_batch: Dat
             merged[name] = spark.read.schema(tagged_schema(schema)).parquet(path)
         squads = merged["squad_rows"].drop(BATCH_COL)
         fixtures = merged["fixture_rows"].drop(BATCH_COL)
-        validate_newest(squads, fixtures)
-
-        clean_f = typed_fixture_rows(fixtures).persist(StorageLevel.MEMORY_AND_DISK)
+        clean_f = typed_fixture_rows(fixtures)
+        teams = team_keys(clean_f).persist(StorageLevel.MEMORY_AND_DISK)
         players = keyed_players(typed_squad_rows(squads)).persist(StorageLevel.MEMORY_AND_DISK)
         home = keyed_home_matches(clean_f).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            for name, df in _model_of_league_seasons(clean_f, players, home).items():
+            validate_newest(squads, fixtures, teams)
+            for name, df in _model_of_league_seasons(teams, players, home).items():
                 typed = [F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.MODEL_TABLES[name].fields]
-                write_partitions(df.select(*typed, *PARTITION), _model_path(store_dir, name), touched)
+                write_partitions(df.select(*typed, *LEAGUE_SEASON), _model_path(store_dir, name), touched)
         finally:
-            for df in (home, players, clean_f):
+            for df in (home, players, teams):
                 df.unpersist()
         for name in ("squad_rows", "fixture_rows"):
             write_partitions(merged[name], _staging_path(store_dir, name), touched)

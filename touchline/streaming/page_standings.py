@@ -8,7 +8,8 @@ again.  The state folder has two tables:
 * ``standings``: wins, draws and losses per league season and team name.
 
 A batch touches a league season if it brings its league page or a page that it links to.
-Only those league seasons are counted again, always from the newest fetch of every page.  So
+Only the groups of those league seasons (see :mod:`touchline.sources.partitioned`) are counted
+again, always from the newest fetch of every page.  So
 fetches may arrive in any order: an older one changes nothing, a team page waits for
 its league page, and a page that is no longer linked stops counting.
 """
@@ -28,7 +29,15 @@ from touchline.operators import pages as P
 from touchline.operators.fetches import fetch_problem, latest_fetch_rows, usable_fetch
 from touchline.operators.joins import checked_broadcast, spread
 from touchline.session import scratch_root
-from touchline.sources.partitioned import PARTITION, exists, read_partitions, with_partition_columns, write_partitions
+from touchline.sources.partitioned import (
+    GROUP,
+    LEAGUE_SEASON,
+    exists,
+    group_of,
+    read_partitions,
+    with_league_season,
+    write_partitions,
+)
 from touchline.sources.tables import read_stream
 
 BATCH = "batch_id"
@@ -69,21 +78,20 @@ class PageStandings:
             "page_id", F.posexplode("anchors").alias("link_pos", "a")).select("page_id", "link_pos", "a.href", "a.text")
         links = P.team_links_of_anchors(anchors, index_pages).checkpoint()
 
-        touched = self.league_seasons.join(arrived.withColumnRenamed("url", "index_url"), "index_url", "left_semi").select(*SEASON).union(
-            links.join(arrived.withColumnRenamed("url", "team_url"), "team_url", "left_semi").select(*SEASON)).distinct().checkpoint()
+        touched = self.league_seasons.join(arrived.withColumnRenamed("url", "index_url"), "index_url", "left_semi").select(group_of(*SEASON)).union(
+            links.join(arrived.withColumnRenamed("url", "team_url"), "team_url", "left_semi").select(group_of(*SEASON))).distinct().checkpoint()
         if touched.isEmpty():
             return
-        links = links.join(touched, SEASON, "left_semi")
+        links = links.withColumn(GROUP, group_of(*SEASON)).join(touched, GROUP, "left_semi").drop(GROUP)
         linked = kept.join(links.select(F.col("team_url").alias("url")).distinct(), "url", "left_semi")
         targets = P.team_page_targets(linked, links, _newest(linked)).checkpoint()
         newest = linked.join(targets.select("page_id").distinct(), "page_id", "left_semi")
         counts = self.count(latest_fetch_rows(P.fixtures_of_targets(newest, targets, newest)))
-        write_partitions(counts.select(*self.counts_schema.fieldNames(), *PARTITION), self.standings_path,
-                         touched.toDF(*PARTITION))
+        write_partitions(counts.select(*self.counts_schema.fieldNames(), *LEAGUE_SEASON), self.standings_path, touched)
 
     def counts(self, spark: SparkSession) -> DataFrame:
         """Counts of all league seasons; empty before the first match."""
-        schema = with_partition_columns(self.counts_schema)
+        schema = with_league_season(self.counts_schema)
         if not exists(spark, self.standings_path):
             return spark.createDataFrame([], schema)
         return read_partitions(spark, self.standings_path, schema)
