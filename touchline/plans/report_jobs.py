@@ -18,6 +18,7 @@ from touchline.plans.load import load_league_model
 from touchline.plans.model_jobs import lazy_model, match_model, stored_model
 from touchline.session import new_scratch_dir
 from touchline.sources import tables as src
+from touchline.sources.partitioned import LEAGUE_SEASON, read_partitions, write_partitions
 from touchline.sources.sinks import export_csv_files, export_single_csv, read_csv_text, write_csv_text, write_if_rows
 
 
@@ -110,10 +111,12 @@ def staging_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def match_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Matches per competition, season and team and all their totals, from stored partial counts.
 
-    The partial counts are stored by competition and season; a later run need only replace
-    those of the league seasons that changed.
+    The partial counts are stored by groups of league seasons; a later run need only replace
+    the groups of those that changed.
     """
     folder = new_scratch_dir(spark, "match-counts")
-    totals.season_totals(match_model(spark, data_dir)).write.partitionBy("nomcompetition", "annee").parquet(folder)
-    stored = spark.read.schema("nomequipe string, matchs long, nomcompetition string, annee string").parquet(folder)
-    return totals.match_totals(stored)
+    names = dict(zip(LEAGUE_SEASON, totals.LEVELS, strict=False))
+    partial = totals.season_totals(match_model(spark, data_dir)).withColumnsRenamed({name: c for c, name in names.items()})
+    write_partitions(partial, folder)
+    stored = read_partitions(spark, folder, partial.schema)
+    return totals.match_totals(stored.withColumnsRenamed(names))
