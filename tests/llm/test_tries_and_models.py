@@ -92,6 +92,14 @@ def test_chances_of_all_next_words_add_up_to_at_most_one(spark):
     assert len(chances) == len(asked) and 0 < sum(chances) <= 1
 
 
+def test_every_learning_text_counts_for_the_share_of_repeated_words(spark):
+    texts = [(i, f"rare{i} {f'rare{i}' if i < 100 else f'other{i}'} " + "ta " * 398) for i in range(1000)]
+    docs = spark.createDataFrame(texts, "doc long, text string").withColumn("learns", F.lit(True)).repartition(4)
+    vocabulary = language_model._vocabulary(language_model._count_words(docs))
+    mixer, repeated = language_model._learn_words(docs, vocabulary)
+    assert repeated == pytest.approx(101 / 1002)  # 100 of 1,000 second rare words, one added to each kind
+
+
 def test_language_model_of_empty_tables(spark):
     docs = spark.createDataFrame([(1, "one two")], "doc_id long, text string")
     assert language_model.score_texts(docs.limit(0), F.lit(True)).count() == 0

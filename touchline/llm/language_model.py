@@ -23,14 +23,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.llm.bit_mixing import FITTED, Coded, Mixer, count_decisions, fit_mixer, gather_counts, scramble
-from touchline.llm.held_out import sample_rank
 from touchline.llm.huffman import Codebook, code_lengths
 from touchline.llm.scratch import stored
 from touchline.llm.text_arrays import bounded_slices, lower_ascii, text_bytes, words_of
 
 FREQUENT = 1 << 15
-FIT_TOKENS = 300_000
-FIT_WORDS = 30_000
 END = "\n"
 WORD_CONTEXTS, LETTER_CONTEXTS = 3, 4
 WORD_END = 32
@@ -182,8 +179,7 @@ def _learn_letters(words: DataFrame, vocabulary: Vocabulary) -> Mixer:
     spelled = lambda batches: (_letters(b["word"][i:j])[0] for b in batches for i, j in bounded_slices(b["word"], 1 << 18))
     table = gather_counts(words.mapInArrow(lambda batches: count_decisions(spelled(batches), book), _COUNTED))
     shared = words.sparkSession.sparkContext.broadcast(table)
-    share = FIT_WORDS / max(1, vocabulary.distinct)
-    fitted = words.filter(sample_rank(F.col("word")) < share).mapInArrow(
+    fitted = words.mapInArrow(
         lambda batches: fit_mixer(spelled(batches), book, shared.value, LETTER_CONTEXTS), FITTED)
     return Mixer.of(table, fitted, LETTER_CONTEXTS)
 
@@ -191,14 +187,12 @@ def _learn_letters(words: DataFrame, vocabulary: Vocabulary) -> Mixer:
 def _learn_words(docs: DataFrame, vocabulary: Vocabulary) -> tuple[Mixer, float]:
     """Learn which frequent word follows which from all learning texts, and how often rare words are repeated."""
     book = vocabulary.word_book
-    learning = docs.filter("learns")
+    learning = docs.filter("learns").select("text")
     coded = lambda batches: (_word_symbols(b["text"][i:j], vocabulary)[0] for b in batches for i, j in bounded_slices(b["text"]))
-    table = gather_counts(learning.select("text").mapInArrow(lambda batches: count_decisions(coded(batches), book), _COUNTED))
+    table = gather_counts(learning.mapInArrow(lambda batches: count_decisions(coded(batches), book), _COUNTED))
     shared = docs.sparkSession.sparkContext.broadcast(table)
-    share = FIT_TOKENS / max(1, vocabulary.tokens)
-    some = learning.filter(sample_rank(F.col("doc")) < share).select("text")
-    fitted = some.mapInArrow(lambda batches: fit_mixer(coded(batches), book, shared.value, WORD_CONTEXTS), FITTED)
-    return Mixer.of(table, fitted, WORD_CONTEXTS), _repeat_share(some, vocabulary)
+    fitted = learning.mapInArrow(lambda batches: fit_mixer(coded(batches), book, shared.value, WORD_CONTEXTS), FITTED)
+    return Mixer.of(table, fitted, WORD_CONTEXTS), _repeat_share(learning, vocabulary)
 
 
 def _spell(words: pa.Array, vocabulary: Vocabulary, mixer: Mixer) -> np.ndarray:
@@ -299,8 +293,7 @@ def score_texts(docs: DataFrame, learns: Column, id_col: str = "doc_id", text_co
     (the model), both as decimal logarithms.  Words are lower-cased in A-Z.  Null texts are
     empty: they have only the end.  Rows with equal ids are summed up, so that each id comes once.
 
-    Word counts and context counts cover every learning text.  The few mixing weights are
-    fitted on about ``FIT_TOKENS`` tokens of whole texts and ``FIT_WORDS`` words.
+    Counts, mixing weights and the share of repeated words are all learned from every learning text.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"), F.coalesce(learns, F.lit(False)).alias("learns"))
     with stored(_count_words(rows), "word-counts") as counted:
