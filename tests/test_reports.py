@@ -18,6 +18,7 @@ from touchline.operators import analyses as A
 from touchline.operators import reports
 from touchline.plans import analysis_jobs, model_jobs, report_jobs
 from touchline.plans import duckdb_sql as sql
+from touchline.sources import sinks
 from touchline.sources import tables as src
 from touchline.operators.cleaning import drop_all_null_columns
 from touchline.sources.sinks import export_single_csv, read_csv_text, read_staging_csv, write_csv_text
@@ -156,3 +157,11 @@ def test_drop_all_null_columns(spark):
     df = spark.createDataFrame([(1, None, "a"), (2, None, None)], "x int, y string, z string")
     assert drop_all_null_columns(df).columns == ["x", "z"]
     assert drop_all_null_columns(df, keep=("y",)).columns == ["x", "y", "z"]
+
+
+def test_csv_text_is_cut_into_files_of_bounded_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sinks, "CSV_ROWS_PER_FILE", 30)
+    rows = spark.range(200).repartition(1).select(F.format_string("line %d\nmore", "id").alias("text"))
+    sinks.write_csv_text(rows, str(tmp_path / "csv"))
+    assert len(list((tmp_path / "csv").glob("*.csv"))) == 7
+    assert_same_rows(spark_rows(sinks.read_csv_text(spark, str(tmp_path / "csv"), rows.schema)), spark_rows(rows))

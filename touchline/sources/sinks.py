@@ -54,6 +54,10 @@ CSV_READ_OPTIONS = {
 }
 
 
+# A CSV file whose fields may hold line breaks is read by one task, so no file gets more rows.
+CSV_ROWS_PER_FILE = 250_000
+
+
 def write_if_rows(df: DataFrame, path: str, fmt: str = "parquet", options: dict | None = None) -> bool:
     """Write ``df`` to ``path`` only when it has rows; True when written.
 
@@ -71,7 +75,7 @@ def write_if_rows(df: DataFrame, path: str, fmt: str = "parquet", options: dict
 
 def write_csv_text(df: DataFrame, path: str) -> bool:
     """Headed CSV that reads back unchanged with :func:`read_csv_text`; nothing when empty."""
-    return write_if_rows(df, path, "csv", CSV_WRITE_OPTIONS)
+    return write_if_rows(df, path, "csv", CSV_WRITE_OPTIONS | {"maxRecordsPerFile": str(CSV_ROWS_PER_FILE)})
 
 
 def read_csv_text(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
