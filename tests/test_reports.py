@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import dataclasses
 import math
 import os
 import tempfile
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from tests.conftest import assert_same_rows, duckdb_rows, spark_rows
 from touchline import schemas
 from touchline.operators import analyses as A
-from touchline.operators import reports
+from touchline.operators import audits, reports
 from touchline.plans import analysis_jobs, model_jobs, report_jobs
 from touchline.plans import duckdb_sql as sql
 from touchline.sources import sinks
@@ -165,3 +166,13 @@ def test_csv_text_is_cut_into_files_of_bounded_size(spark, tmp_path, monkeypatch
     sinks.write_csv_text(rows, str(tmp_path / "csv"))
     assert len(list((tmp_path / "csv").glob("*.csv"))) == 7
     assert_same_rows(spark_rows(sinks.read_csv_text(spark, str(tmp_path / "csv"), rows.schema)), spark_rows(rows))
+
+
+def test_references_are_counted_by_row_and_shuffled_by_value(spark, small_dir):
+    model = dataclasses.replace(model_jobs.stored_model(spark, small_dir))
+    match = model.match
+    model.match = match.withColumn("id_saison", F.col("id_saison") * 0 - 5)  # a season that doesn't exist
+    found = audits.model_invariants(model)
+    plan = spark._jvm.PythonSQLUtils.explainString(found._jdf.queryExecution(), "simple")
+    assert {r[0]: r.violations for r in found.collect()}["foreign_keys"] == match.count()
+    assert plan.count("LeftAnti") == 10 and plan.count("keys=[_ref#") >= 20

@@ -181,8 +181,9 @@ def model_invariants(model: LeagueModel) -> DataFrame:
     )
 
     def missing(child: DataFrame, col: str, parent: DataFrame, key: str) -> DataFrame:
-        refs = child.select(F.col(col).alias("_ref")).filter(F.col("_ref").isNotNull())
-        return refs.join(parent.select(F.col(key).alias("_ref")), on="_ref", how="left_anti").select(F.lit(1).alias("x"))
+        # Equal references are counted before the join, so a team's many rows are not shuffled.
+        refs = child.select(F.col(col).alias("_ref")).filter(F.col("_ref").isNotNull()).groupBy("_ref").agg(F.count(F.lit(1)).alias("n"))
+        return refs.join(parent.select(F.col(key).alias("_ref")), on="_ref", how="left_anti").select("n")
 
     fk = [
         missing(m.equipe, "idcompetition", m.competition, "idcompetition"),
@@ -209,7 +210,7 @@ def model_invariants(model: LeagueModel) -> DataFrame:
         _violations("goals_balance", res, F.abs(F.coalesce(F.sum("butsmarques"), F.lit(0)) - F.coalesce(F.sum("butsconcedes"), F.lit(0)))),
         _violations("wins_equal_losses", res, F.abs(F.count_if(F.col("resultat") == "Victoire") - F.count_if(F.col("resultat") == "Défaite"))),
         _violations("one_stats_per_player", per_player, F.count_if(F.coalesce(F.col("n"), F.lit(0)) != 1)),
-        _violations("foreign_keys", reduce(DataFrame.unionByName, fk), F.count(F.lit(1))),
+        _violations("foreign_keys", reduce(DataFrame.unionByName, fk), F.coalesce(F.sum("n"), F.lit(0))),
         _violations("unique_ids", reduce(DataFrame.unionByName, dup), F.count(F.lit(1))),
     ]
     return reduce(DataFrame.unionByName, checks).withColumn("ok", F.col("violations") == 0)
