@@ -100,6 +100,18 @@ def test_every_learning_text_counts_for_the_share_of_repeated_words(spark):
     assert repeated == pytest.approx(101 / 1002)  # 100 of 1,000 second rare words, one added to each kind
 
 
+def test_learning_takes_as_many_jobs_for_many_partitions_as_for_few(spark):
+    docs = spark.createDataFrame([(i, f"ta{i % 7} ri mo{i}") for i in range(240)], "doc long, text string").withColumn("learns", F.lit(True))
+    vocabulary = language_model._vocabulary(language_model._count_words(docs))
+    jobs = {}
+    for parts in (3, 12):
+        spark.sparkContext.setJobGroup(f"learning-{parts}", "weights of all partitions are fitted at once")
+        language_model._learn_words(docs.repartition(parts), vocabulary)
+        jobs[parts] = len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"learning-{parts}"))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < jobs[12] == jobs[3]
+
+
 def test_language_model_of_empty_tables(spark):
     docs = spark.createDataFrame([(1, "one two")], "doc_id long, text string")
     assert language_model.score_texts(docs.limit(0), F.lit(True)).count() == 0

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from touchline.llm.huffman import Codebook
 
@@ -100,10 +100,17 @@ def _buckets(total: np.ndarray) -> np.ndarray:
     return np.clip(total * 2 + BUCKETS / 2, 0, BUCKETS - 1).astype(np.int64)
 
 
-def fit_mixer(batches: Iterable[Coded], book: Codebook, table: np.ndarray, contexts: int) -> Iterator[pa.RecordBatch]:
+def left_out_odds(table: np.ndarray) -> np.ndarray:
+    """Log odds of every slot for one of its own decisions, 0 or 1, without that decision."""
+    known = np.log(table + np.float32(PRIOR))
+    without = np.log(np.maximum(table - 1, 0) + np.float32(PRIOR))
+    return np.stack([known[:, 1] - without[:, 0], without[:, 1] - known[:, 0]], axis=1).ravel()
+
+
+def fit_mixer(batches: Iterable[Coded], book: Codebook, left_out: np.ndarray, contexts: int) -> Iterator[pa.RecordBatch]:
     """One row of sums that :meth:`Mixer.of` turns into weights and corrections.
 
-    The batches must be among those counted: each decision is left out of its own counts.
+    The batches must be among those counted; ``left_out`` has the :func:`left_out_odds` of the counts.
     Weights are learned online, by a Newton step after every portion of decisions.
     """
     gates = 1 << (contexts - 1)
@@ -112,18 +119,22 @@ def fit_mixer(batches: Iterable[Coded], book: Codebook, table: np.ndarray, conte
     outcomes = np.zeros((gates, BUCKETS, 2))
     for coded in batches:
         for _, _, bits, slots in _decisions(coded, book):
-            odds = []
-            for slot in slots:
-                seen = table[slot]
-                odds.append(np.log(np.maximum(seen[:, 1] - bits, 0) + PRIOR) - np.log(np.maximum(seen[:, 0] - (1 - bits), 0) + PRIOR))
-            gate, x = _gates(odds), np.stack(odds, axis=1).astype(np.float64)
-            total = (weights[gate] * x).sum(axis=1)
+            odds = [left_out[2 * slot + bits] for slot in slots]
+            gate = _gates(odds)
+            total = sum(weights[:, k][gate] * x for k, x in enumerate(odds))
             chance = 1 / (1 + np.exp(-total))
             outcomes += np.bincount((gate * BUCKETS + _buckets(total)) * 2 + bits, minlength=outcomes.size).reshape(outcomes.shape)
-            for g in np.unique(gate):
-                own = gate == g
-                curves[g] += (x[own] * (chance * (1 - chance))[own, None]).T @ x[own]
-                weights[g] += np.linalg.solve(curves[g], x[own].T @ (bits - chance)[own])
+            spread, missed = chance * (1 - chance), bits - chance
+            pulls = np.empty((gates, contexts, 1))
+            for i, x in enumerate(odds):
+                pulls[:, i, 0] = np.bincount(gate, missed * x, gates)
+                bent = spread * x
+                for j in range(i, contexts):
+                    curve = np.bincount(gate, bent * odds[j], gates)
+                    curves[:, i, j] += curve
+                    if i != j:
+                        curves[:, j, i] += curve
+            weights += np.linalg.solve(curves, pulls)[:, :, 0]
     yield pa.RecordBatch.from_arrays(
         [pa.array([a.tobytes()], pa.binary()) for a in (curves, np.einsum("gij,gj->gi", curves, weights), outcomes)],
         ["curves", "pulls", "outcomes"])
@@ -141,12 +152,12 @@ class Mixer:
     corrected: np.ndarray
 
     @classmethod
-    def of(cls, table: np.ndarray, fitted: DataFrame, contexts: int) -> Mixer:
-        """Joins what the tasks of :func:`fit_mixer` learned, each weighing as much as it has seen."""
+    def of(cls, table: np.ndarray, fitted: list[Row], contexts: int) -> Mixer:
+        """Joins what the tasks of :func:`fit_mixer` learned (a few kilobytes each), each weighing as much as it has seen."""
         gates = 1 << (contexts - 1)
         curves, pulls = np.tile(np.eye(contexts) * 1e-3, (gates, 1, 1)), np.full((gates, contexts), 1e-3 / contexts)
         outcomes = np.zeros((gates, BUCKETS, 2))
-        for row in fitted.toLocalIterator():
+        for row in fitted:
             curves += np.frombuffer(row.curves).reshape(curves.shape)
             pulls += np.frombuffer(row.pulls).reshape(pulls.shape)
             outcomes += np.frombuffer(row.outcomes).reshape(outcomes.shape)

@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.llm.bit_mixing import FITTED, Coded, Mixer, count_decisions, fit_mixer, gather_counts, scramble
+from touchline.llm.bit_mixing import FITTED, Coded, Mixer, count_decisions, fit_mixer, gather_counts, left_out_odds, scramble
 from touchline.llm.huffman import Codebook, code_lengths
 from touchline.llm.scratch import stored
 from touchline.llm.text_arrays import bounded_slices, lower_ascii, text_bytes, words_of
@@ -178,10 +178,10 @@ def _learn_letters(words: DataFrame, vocabulary: Vocabulary) -> Mixer:
     words = words.filter((F.col("n") > 0) & (F.col("word") != END)).select("word")
     spelled = lambda batches: (_letters(b["word"][i:j])[0] for b in batches for i, j in bounded_slices(b["word"], 1 << 18))
     table = gather_counts(words.mapInArrow(lambda batches: count_decisions(spelled(batches), book), _COUNTED))
-    shared = words.sparkSession.sparkContext.broadcast(table)
+    shared = words.sparkSession.sparkContext.broadcast(left_out_odds(table))
     fitted = words.mapInArrow(
         lambda batches: fit_mixer(spelled(batches), book, shared.value, LETTER_CONTEXTS), FITTED)
-    return Mixer.of(table, fitted, LETTER_CONTEXTS)
+    return Mixer.of(table, fitted.collect(), LETTER_CONTEXTS)
 
 
 def _learn_words(docs: DataFrame, vocabulary: Vocabulary) -> tuple[Mixer, float]:
@@ -190,9 +190,23 @@ def _learn_words(docs: DataFrame, vocabulary: Vocabulary) -> tuple[Mixer, float]
     learning = docs.filter("learns").select("text")
     coded = lambda batches: (_word_symbols(b["text"][i:j], vocabulary)[0] for b in batches for i, j in bounded_slices(b["text"]))
     table = gather_counts(learning.mapInArrow(lambda batches: count_decisions(coded(batches), book), _COUNTED))
-    shared = docs.sparkSession.sparkContext.broadcast(table)
-    fitted = learning.mapInArrow(lambda batches: fit_mixer(coded(batches), book, shared.value, WORD_CONTEXTS), FITTED)
-    return Mixer.of(table, fitted, WORD_CONTEXTS), _repeat_share(learning, vocabulary)
+    shared = docs.sparkSession.sparkContext.broadcast(left_out_odds(table))
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        repeats = np.zeros(2, np.int64)
+
+        def read() -> Iterator[Coded]:
+            for batch in batches:
+                for a, b in bounded_slices(batch["text"]):
+                    symbols, bounds, found, listed = _word_symbols(batch["text"][a:b], vocabulary)
+                    repeats[:] += _repeats(bounds, found, listed, vocabulary)
+                    yield symbols
+
+        for row in fit_mixer(read(), book, shared.value, WORD_CONTEXTS):
+            yield row.append_column("again", pa.array(repeats[:1])).append_column("n", pa.array(repeats[1:]))
+
+    fitted = learning.mapInArrow(fit, f"{FITTED}, again long, n long").collect()
+    return Mixer.of(table, fitted, WORD_CONTEXTS), (sum(r.again for r in fitted) + 1) / (sum(r.n for r in fitted) + 2)
 
 
 def _spell(words: pa.Array, vocabulary: Vocabulary, mixer: Mixer) -> np.ndarray:
@@ -228,20 +242,12 @@ def _seen_before(texts: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.n
     return times, place - np.maximum.accumulate(np.where(begins, place, 0))
 
 
-def _repeat_share(learning: DataFrame, vocabulary: Vocabulary) -> float:
-    """How often a rare word is one that its text held before, where there is any."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for a, b in bounded_slices(batch["text"]):
-                _, bounds, found, listed = _word_symbols(batch["text"][a:b], vocabulary)
-                at = found.indices.to_numpy(zero_copy_only=False)
-                rare = ~np.append(vocabulary.coded, False)[listed[at]]
-                times, before = _seen_before(np.repeat(np.arange(b - a), np.diff(bounds) - 1)[rare], at[rare])
-                yield pa.RecordBatch.from_arrays([pa.array([int((times > 0).sum())]), pa.array([int((before > 0).sum())])], ["again", "n"])
-
-    again, n = learning.mapInArrow(count, "again long, n long").agg(F.sum("again"), F.sum("n")).first()
-    return ((again or 0) + 1) / ((n or 0) + 2)
+def _repeats(bounds: np.ndarray, found: pa.Array, listed: np.ndarray, vocabulary: Vocabulary) -> tuple[int, int]:
+    """How many rare words their texts held before, and how many come after any rare word of their texts."""
+    at = found.indices.to_numpy(zero_copy_only=False)
+    rare = ~np.append(vocabulary.coded, False)[listed[at]]
+    times, before = _seen_before(np.repeat(np.arange(len(bounds) - 1), np.diff(bounds) - 1)[rare], at[rare])
+    return int((times > 0).sum()), int((before > 0).sum())
 
 
 def _score_parts(docs: DataFrame, vocabulary: Vocabulary, words: Mixer, letters: Mixer, repeat_share: float) -> DataFrame:
