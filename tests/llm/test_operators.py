@@ -9,6 +9,7 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -205,6 +206,27 @@ def test_words_are_encoded_like_whole_texts():
         assert ids[a:b].tolist() == library.encode(text or "", add_special_tokens=False).ids + [jobs.END_ID], text
 
 
+def test_different_words_of_the_same_pieces_take_no_lasting_memory():
+    encoder = token_archive.WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], jobs.TOKENIZER_FILE))
+    encoder.encode(pa.array(["ab 1 2 3 4 5 6 7 8 9 0 ."]), jobs.END_ID)
+    tracemalloc.start()
+    try:
+        ids, _ = encoder.encode(pa.array([" ".join(f"ab.{i}" for i in range(50_000))]), jobs.END_ID)
+        assert len(ids) > 100_000
+        del ids
+        assert tracemalloc.get_traced_memory()[0] < 1 << 20
+    finally:
+        tracemalloc.stop()
+
+
+def test_words_of_letters_are_not_searched_for_pieces():
+    encoder = token_archive.WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], jobs.TOKENIZER_FILE))
+    searched, cut = [], encoder._pieces._cut
+    encoder._pieces._cut = lambda text: searched.append(text) or cut(text)
+    encoder.encode(pa.array(["Plain words, don't été"]), jobs.END_ID)
+    assert searched == ["words,\ndon't\n"]
+
+
 def test_search_equals_sorting_all_products(spark, monkeypatch):
     rng = np.random.default_rng(3)
     vectors = [(i, [float(x) for x in rng.normal(size=40)]) for i in range(150)]

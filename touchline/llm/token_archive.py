@@ -19,6 +19,7 @@ import struct
 import zlib
 from array import array
 from collections.abc import Iterator
+from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +34,6 @@ from touchline.llm.text_arrays import bounded_slices, gather_ranges, words_of
 MAGIC = b"HUFFIDS1"
 BLOCK_BYTES = 1 << 20
 FILE_IDS = 32 << 20
-KNOWN_WORDS = 150_000
 KNOWN_PIECES = 300_000
 WORDS_AT_ONCE = 64
 WORD_BREAK = "\n"
@@ -44,9 +44,10 @@ _TOKENIZERS: dict[str, tuple] = {}
 class PieceEncoder:
     """The ids of words from those of their pieces, for lower-casing byte-level BPE tokenizers.
 
-    Such a tokenizer cuts words by a pattern and encodes each piece alone; words have far fewer
-    different pieces than there are words.  Only printable words of Latin letters without combining
-    marks are taken, for which normalisation is lower-casing; the library encodes the others.
+    Such a tokenizer cuts words by a pattern and encodes each piece alone; a word of letters is
+    one piece.  Only printable words of Latin letters without combining marks are taken, for which
+    normalisation is lower-casing; the library encodes the others.  The ids of pieces are
+    remembered from call to call.
     """
 
     STEPS = (["NFC", "Replace", "Lowercase"], ["Split", "ByteLevel"])
@@ -78,32 +79,36 @@ class PieceEncoder:
     def _takes(self, text: str) -> bool:
         return text.isprintable() and (text.isascii() or self._beyond(text) is None) and not any(token in text for token in self._added)
 
-    def taken(self, words: list[str]) -> list[str]:
-        """The words that can be encoded here; portions without any other word are passed at once."""
+    def taken(self, words: list[str]) -> np.ndarray:
+        """Whether each word can be encoded here; portions without any other word are passed at once."""
         out = []
         for start in range(0, len(words), WORDS_AT_ONCE):
             portion = words[start: start + WORDS_AT_ONCE]
-            out += portion if self._takes("".join(portion)) else filter(self._takes, portion)
-        return out
-
-    def encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all words in a row, and the number of ids of each."""
-        pieces = self._cut("\n".join([*words, ""]).lower())
-        new = set(pieces).difference(self._known)
+            out += [True] * len(portion) if self._takes("".join(portion)) else map(self._takes, portion)
+        return np.array(out, bool)
+
+    def encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of all words, those of letters first; and in that order the words' places and numbers of ids."""
+        words = "\n".join(words).lower().split("\n") if words else []
+        whole = np.fromiter(map(str.isalpha, words), bool, len(words))
+        letters, cut = list(compress(words, whole)), self._cut("\n".join([*compress(words, ~whole), ""]))
+        new = {*letters, *cut}.difference(self._known)
         if len(self._known) + len(new) > KNOWN_PIECES:
-            new, self._known = set(pieces), {}
+            new, self._known = {*letters, *cut}, {}
         self._known[WORD_BREAK] = b""
         for piece in new - {WORD_BREAK}:
             text = piece if piece.isascii() else self._bytes.pre_tokenize_str(piece)[0][0]
             self._known[piece] = array("I", [token.id for token in self._model.tokenize(text)]).tobytes()
-        found = list(map(self._known.__getitem__, pieces))
+        found = list(map(self._known.__getitem__, chain(letters, cut)))
         ends = np.cumsum(np.fromiter(map(len, found), np.int64, len(found)) // 4)
-        breaks = np.fromiter(map(WORD_BREAK.__eq__, pieces), bool, len(pieces))
-        return np.frombuffer(b"".join(found), np.uint32), np.diff(ends[breaks], prepend=0)
+        breaks = np.fromiter(map(WORD_BREAK.__eq__, cut), bool, len(cut))
+        last = np.concatenate([np.arange(len(letters)), len(letters) + np.flatnonzero(breaks)])
+        order = np.concatenate([np.flatnonzero(whole), np.flatnonzero(~whole)])
+        return np.frombuffer(b"".join(found), np.uint32), order, np.diff(ends[last], prepend=0)
 
 
 class WordEncoder:
-    """Encodes texts word by word, remembering the ids of words met before.
+    """Encodes texts word by word, each different word of a call once.
 
     White space separates tokens for a tokenizer that drops it, so the ids of a text are
     those of its words in a row.  Texts are cut at ASCII white space only; the library
@@ -118,7 +123,6 @@ class WordEncoder:
         self.size = self._library.get_vocab_size(with_added_tokens=True)
         self.dtype = np.uint16 if self.size <= 1 << 16 else np.uint32
         self._pieces = PieceEncoder.of(self._library)
-        self.forget()
         ids = lambda text: self._library.encode(text, add_special_tokens=False).ids
         if ids("a b\tc\n") != ids("a") + ids("b") + ids("c"):
             raise ValueError(f"{path} keeps white space in its tokens")
@@ -135,40 +139,33 @@ class WordEncoder:
         """Free the memory of this worker process's encoders; a later use loads them again."""
         _TOKENIZERS.clear()
 
-    def forget(self) -> None:
-        """Known words by place; the ids of the word at place ``i`` end at ``_ends[i]``."""
-        self._known: dict[str, int] = {}
-        self._flat, self._ends = np.zeros(0, self.dtype), np.zeros(0, np.int64)
-
-    def _learn(self, words: list[str]) -> None:
-        """Encode new words: by their pieces, or in one library call that says which word each id belongs to."""
-        if self._pieces:
-            taken = self._pieces.taken(words)
-            if taken:
-                self._remember(taken, *self._pieces.encode(taken))
-            words = [w for w in words if w not in self._known] if len(taken) < len(words) else []
-        if words:
-            found = self._library.encode(words, is_pretokenized=True, add_special_tokens=False)
-            self._remember(words, found.ids, np.bincount(np.array(found.word_ids, np.int64), minlength=len(words)))
-
-    def _remember(self, words: list[str], ids: np.ndarray | list[int], counts: np.ndarray) -> None:
-        self._known.update(zip(words, range(len(self._ends), len(self._ends) + len(words)), strict=True))
-        self._ends = np.concatenate([self._ends, np.cumsum(counts) + len(self._flat)])
-        self._flat = np.concatenate([self._flat, np.array(ids, self.dtype)])
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of all words, in any order, and where each word's ids begin and how many they are.
+
+        Words are encoded by their pieces, or in one library call that says which word each id belongs to.
+        """
+        taken = self._pieces.taken(words) if self._pieces else np.zeros(len(words), bool)
+        ids, order, counts = np.zeros(0, np.uint32), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        if taken.any():
+            ids, own, counts = self._pieces.encode(list(compress(words, taken)))
+            order = np.flatnonzero(taken)[own]
+        if not taken.all():
+            others = list(compress(words, ~taken))
+            found = self._library.encode(others, is_pretokenized=True, add_special_tokens=False)
+            ids, order = np.concatenate([ids, np.array(found.ids, np.uint32)]), np.concatenate([order, np.flatnonzero(~taken)])
+            counts = np.concatenate([counts, np.bincount(np.array(found.word_ids, np.int64), minlength=len(others))])
+        begins, lengths = np.empty(len(words), np.int64), np.empty(len(words), np.int64)
+        begins[order], lengths[order] = np.cumsum(counts) - counts, counts
+        return ids.astype(self.dtype), begins, lengths
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, each followed by ``end_id``, and the ``len + 1`` offsets."""
         words, offsets = words_of(texts)
         coded = words.dictionary_encode()
-        names = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        if len(self._known) + len(names) > KNOWN_WORDS:
-            self.forget()
-        self._learn([w for w in names if w not in self._known])
-        place = np.fromiter(map(self._known.__getitem__, names), np.int64, len(names))
-        place = place[coded.indices.to_numpy(zero_copy_only=False)]
-        begins = np.where(place > 0, self._ends[place - 1], 0) if len(place) else place
-        counts = self._ends[place] - begins
-        ids = self._flat[gather_ranges(begins, counts)]
+        known, begins, counts = self._encode_words(coded.dictionary.to_numpy(zero_copy_only=False).tolist())
+        place = coded.indices.to_numpy(zero_copy_only=False)
+        counts = counts[place]
+        ids = known[gather_ranges(begins[place], counts)]
         ends = np.concatenate([[0], np.cumsum(counts)])[offsets]
         return np.insert(ids, ends[1:], end_id), ends + np.arange(len(ends))
 
@@ -183,7 +180,6 @@ def tokenize(docs: DataFrame, id_col: str, text_col: str, tokenizer: str, end_id
                 ids, ends = encoder.encode(batch[1][a:b], end_id)
                 yield pa.RecordBatch.from_arrays([batch[0][a:b], pa.array(
                     [ids[i:j].tobytes() for i, j in zip(ends[:-1], ends[1:], strict=True)], pa.binary())], ["doc", "ids"])
-        encoder.forget()  # all but the pieces: the worker may serve other jobs next
 
     return docs.select(F.col(id_col).cast("long"), F.col(text_col)).mapInArrow(encode, "doc long, ids binary")
 
