@@ -34,6 +34,7 @@ from touchline.llm.text_arrays import bounded_slices, gather_ranges, words_of
 MAGIC = b"HUFFIDS1"
 BLOCK_BYTES = 1 << 20
 FILE_IDS = 32 << 20
+TEXT_BYTES = 3 << 19  # encoded at once: different words take far more memory than their text
 KNOWN_PIECES = 300_000
 WORDS_AT_ONCE = 64
 WORD_BREAK = "\n"
@@ -176,7 +177,7 @@ def tokenize(docs: DataFrame, id_col: str, text_col: str, tokenizer: str, end_id
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = WordEncoder.of(tokenizer)
         for batch in batches:
-            for a, b in bounded_slices(batch[1]):
+            for a, b in bounded_slices(batch[1], TEXT_BYTES):
                 ids, ends = encoder.encode(batch[1][a:b], end_id)
                 yield pa.RecordBatch.from_arrays([batch[0][a:b], pa.array(
                     [ids[i:j].tobytes() for i, j in zip(ends[:-1], ends[1:], strict=True)], pa.binary())], ["doc", "ids"])
