@@ -12,8 +12,10 @@ from datetime import timedelta
 from pyspark.sql import functions as F
 
 from tests.conftest import spark_rows
+from touchline import schemas
 from touchline.functions import html as H
 from touchline.functions.text import is_decimal_number
+from touchline.operators.cleaning import parsed_date, parsed_goals, typed_fixture_rows
 from touchline.plans import analysis_jobs, model_jobs, page_jobs
 from touchline.sources import tables as src
 from touchline.sources.sinks import export_single_csv
@@ -77,3 +79,17 @@ def test_extraction_leaves_no_cached_frames(spark, small_dir):
     spark.catalog.clearCache()
     page_jobs.extract_fixtures(spark, small_dir).count()
     assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
+
+
+def test_dates_and_goals_of_listings_are_parsed_once(spark):
+    plan = typed_fixture_rows(spark.createDataFrame([], schemas.FIXTURE_ROWS))._jdf.queryExecution().analyzed().toString()
+    assert plan.lower().count("rlike") == 3  # the date and the goals of both sides
+
+
+def test_odd_dates_and_goals(spark):
+    """Texts made up for the test."""
+    dates = {"2020-02-29": "2020-02-29", "2019-02-29": None, "2020-01-01\n": None, " 2020-01-01": None, "2020-1-1": None, "": None, None: None}
+    goals = {"3": 3, "-2.7": -2, "+1.0": 1, " 3": None, "3\n": None, "1.": None, "99999999999": None, "": None, None: 0}
+    for parse, expected in ((lambda c: parsed_date(c).cast("string"), dates), (parsed_goals, goals)):
+        df = spark.createDataFrame([(v,) for v in expected], "v string")
+        assert {r[0]: r[1] for r in df.select("v", parse(F.col("v"))).collect()} == expected
