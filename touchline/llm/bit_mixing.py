@@ -102,8 +102,8 @@ def _buckets(total: np.ndarray) -> np.ndarray:
 
 def left_out_odds(table: np.ndarray) -> np.ndarray:
     """Log odds of every slot for one of its own decisions, 0 or 1, without that decision."""
-    known = np.log(table + np.float32(PRIOR))
-    without = np.log(np.maximum(table - 1, 0) + np.float32(PRIOR))
+    counts = table.astype(np.float64)
+    known, without = np.log(counts + PRIOR), np.log(np.maximum(counts - 1, 0) + PRIOR)
     return np.stack([known[:, 1] - without[:, 0], without[:, 1] - known[:, 0]], axis=1).ravel()
 
 
