@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from touchline import schemas
 from touchline.functions import html as H
+from touchline.plans.stream_jobs import page_standings_handler
 
 
 def _plan(df) -> str:
@@ -29,3 +30,10 @@ def test_a_page_of_white_space_is_blank(spark):
     texts = ["", " \n  \x1c", " a ", "​"]
     got = spark.createDataFrame([(t,) for t in texts], "t string").select(H.is_blank(F.col("t")).alias("b")).collect()
     assert [r.b for r in got] == [True, True, False, False]
+
+
+def test_standings_of_pages_parse_no_player_table(spark, tmp_path):
+    pages = spark.createDataFrame([], schemas.SITE_PAGES)
+    handler = page_standings_handler(str(tmp_path), spark.createDataFrame([], schemas.LEAGUE_SEASONS))
+    plan = _plan(handler._parsed(pages))
+    assert "Comp" in plan and "player" not in plan

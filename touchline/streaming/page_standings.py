@@ -62,7 +62,7 @@ class PageStandings:
         held = spread(pages).join(league_urls, "url", "left").select(
             *pages.columns, usable.alias("usable"), fetch_problem().alias("reason"),
             F.when(usable & F.col("of_league"), H.anchors(H.visible_markup(F.col("html")))).alias("anchors"))
-        return P.chosen_tables(held, ("url", "fetched_at", "http_status", "usable", "reason", "anchors")).drop("squad")
+        return P.chosen_tables(held, ("url", "fetched_at", "http_status", "usable", "reason", "anchors"), ("fixture",))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
