@@ -13,3 +13,8 @@ def _must_not_run(*_args, **_kwargs):
 def test_first_standings_batch_is_written_without_a_copy(spark, small_dir, monkeypatch):
     monkeypatch.setattr(fetch_snapshots, "temporary_folder", _must_not_run)
     assert stream_jobs.standings_stream(spark, small_dir).count() > 0
+
+
+def test_first_listings_batch_is_written_without_a_copy(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(fetch_snapshots, "temporary_folder", _must_not_run)
+    assert stream_jobs.staging_ingest_stream(spark, small_dir).count() > 0
