@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from touchline.plans import stream_jobs
+from touchline.plans import report_jobs, stream_jobs
 from touchline.streaming import fetch_snapshots
 
 
@@ -18,3 +18,9 @@ def test_first_standings_batch_is_written_without_a_copy(spark, small_dir, monke
 def test_first_listings_batch_is_written_without_a_copy(spark, small_dir, monkeypatch):
     monkeypatch.setattr(fetch_snapshots, "temporary_folder", _must_not_run)
     assert stream_jobs.staging_ingest_stream(spark, small_dir).count() > 0
+
+
+def test_stored_tables_are_compared_in_one_pass(spark, small_dir):
+    result = report_jobs.model_roundtrip(spark, small_dir)
+    assert "replicaterows" not in result._jdf.queryExecution().optimizedPlan().toString().lower()
+    assert all(r.same for r in result.collect())

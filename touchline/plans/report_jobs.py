@@ -63,13 +63,13 @@ def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
         cols = schema.fieldNames()
         w = written[name].select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
         r = read_back[name].select(*cols)
-        diff = w.exceptAll(r).unionByName(r.exceptAll(w))
-        tagged = r.select(F.lit(1).alias("_read"), F.lit(0).alias("_diff")).unionByName(
-            diff.select(F.lit(0).alias("_read"), F.lit(1).alias("_diff"))
-        )
+        # Both sides are counted in one pass: equal rows must come as often on either.
+        sides = r.select("*", F.lit(1).alias("_read"), F.lit(1).alias("_more")).unionByName(
+            w.select("*", F.lit(0).alias("_read"), F.lit(-1).alias("_more")))
+        rows = sides.groupBy(*cols).agg(F.sum("_read").alias("_read"), F.sum("_more").alias("_more"))
         parts.append(
-            tagged.agg(
-                F.sum("_read").cast("long").alias("rows"), (F.sum("_diff") == 0).alias("same")
+            rows.agg(
+                F.sum("_read").cast("long").alias("rows"), (F.count_if(F.col("_more") != 0) == 0).alias("same")
             ).select(F.lit(name).alias("table_name"), F.coalesce("rows", F.lit(0)).alias("rows"),
                      F.coalesce("same", F.lit(True)).alias("same"))
         )
