@@ -6,11 +6,12 @@ from collections import Counter
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.conftest import assert_same_rows, spark_rows
 from touchline.operators import analyses as A
 from touchline.operators.cleaning import clean_fixture_rows, clean_squad_rows
-from touchline.operators.keys import number_copies, with_row_id
+from touchline.operators.keys import number_copies, with_row_id, with_row_id_of_stored
 from touchline.operators.model import build_model
 from touchline.sources import tables as src
 
@@ -45,6 +46,20 @@ def test_numbering_and_ids_property(spark, rows, chunk):
     assert len(ids) == len(set(ids)) == len(rows)
 
 
+def test_ids_of_stored_rows_are_the_same(spark):
+    rows = [("a", 1)] * 3 + [("b", None)] * 2 + [("c", 2), (None, 2), (None, None)]
+    df = spark.createDataFrame(rows, "k string, v int").repartition(3)
+    expected = spark_rows(with_row_id(df, "rid"))
+    assert_same_rows(spark_rows(with_row_id_of_stored(df, "rid")), expected)
+    assert_same_rows(spark_rows(with_row_id_of_stored(df, "rid", max_repeated=1)), expected)
+
+
+def test_rows_without_copies_get_ids_where_they_are(spark):
+    df = spark.range(100).select(F.col("id").cast("string").alias("k"))
+    plan = with_row_id_of_stored(df, "rid")._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan
+
+
 def test_ids_do_not_depend_on_partitioning(spark, small_dir):
     squads = src.squad_rows(spark, small_dir)
     a = with_row_id(clean_squad_rows(squads), "id")

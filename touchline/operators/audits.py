@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from touchline.functions.text import truncated_int
 from touchline.operators.cleaning import (
-    DATE_SHAPE,
     clean_fixture_rows,
     clean_squad_rows,
     fixture_reject_reason,
@@ -35,6 +34,30 @@ def _bad_goal_text(c: Column) -> Column:
     return c.isNotNull() & truncated_int(c).isNull()
 
 
+def _fixture_checks() -> list[tuple[str, Column, Column]]:
+    """(reason, whether a kept match row fails, the offending text) of every check."""
+    date, gf, ga, result = F.col("Date"), F.col("GF"), F.col("GA"), F.col("Result")
+    return [
+        ("bad_date", parsed_date(date).isNull(), date),
+        ("bad_goals", _bad_goal_text(gf) | _bad_goal_text(ga), F.when(_bad_goal_text(gf), gf).otherwise(ga)),
+        ("bad_result", (F.col("Venue") == HOME_VENUE) & ~result.isin(*OUTCOME_LABELS), result),
+    ]
+
+
+def _any_check(checks: list[tuple[str, Column, Column]]) -> Column:
+    return reduce(Column.__or__, [bad for _, bad, _ in checks])
+
+
+def checked_team_keys(newest_fixtures: DataFrame) -> DataFrame:
+    """The :func:`~touchline.operators.model.team_keys` of newest-fetch match rows, each with ``fails``:
+    whether any of its listings would make the strict load fail."""
+    rows = newest_fixtures.filter(fixture_row_kept()).select(
+        "League", "Season", F.explode(F.array("Team", "Opponent")).alias("name"),
+        F.coalesce(_any_check(_fixture_checks()), F.lit(False)).alias("fails"),
+    )
+    return rows.groupBy("League", "Season", "name").agg(F.max("fails").alias("fails"))
+
+
 def load_failures(squad_rows: DataFrame, fixture_rows: DataFrame) -> DataFrame:
     """Every kept staging row that would make the strict model load fail, with the reason.
 
@@ -52,19 +75,13 @@ def newest_load_failures(newest_squads: DataFrame, newest_fixtures: DataFrame, t
     ``teams``: the :func:`~touchline.operators.model.team_keys` of the match rows, if at hand.
     """
     fixtures = newest_fixtures.filter(fixture_row_kept())
-    date, gf, ga, result = F.col("Date"), F.col("GF"), F.col("GA"), F.col("Result")
-    checks = [
-        ("bad_date", ~date.rlike(DATE_SHAPE) | parsed_date(date).isNull(), date),
-        ("bad_goals", _bad_goal_text(gf) | _bad_goal_text(ga), F.when(_bad_goal_text(gf), gf).otherwise(ga)),
-        ("bad_result", (F.col("Venue") == HOME_VENUE) & ~result.isin(*OUTCOME_LABELS), result),
-    ]
+    checks = _fixture_checks()
     reasons = F.filter(
         F.array(*[F.when(bad, F.struct(F.lit(r).alias("reason"), v.alias("value"))) for r, bad, v in checks]),
         lambda x: x.isNotNull(),
     )
-    any_bad = reduce(Column.__or__, [bad for _, bad, _ in checks])
     fixture_failures = (
-        fixtures.filter(any_bad).select("League", "Season", "Team", F.explode(reasons).alias("f"))
+        fixtures.filter(_any_check(checks)).select("League", "Season", "Team", F.explode(reasons).alias("f"))
         .select(F.lit("fixture_rows").alias("table_name"), "League", "Season", "Team", "f.reason", "f.value")
     )
     players = newest_squads.filter(squad_row_kept())

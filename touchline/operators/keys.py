@@ -14,6 +14,9 @@ group of copies is combined on the map side) and expanding the counts again.  A
 group with more than ``chunk_rows`` copies is first cut into chunks that are
 spread over the cluster, so no single task expands a hot group alone.
 
+Few rows repeat as a rule.  Of a stored table, :func:`with_row_id_of_stored` first
+finds those that may, from one number per row, and counts only them.
+
 Ids are 64-bit hashes; the model checks (``model_invariants``) report any id that
 occurs twice.
 """
@@ -23,6 +26,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from touchline.operators.joins import BROADCAST_KEYS
+from touchline.session import scratch_root
+
 DEFAULT_CHUNK_ROWS = 1 << 20
 
 
@@ -87,3 +93,27 @@ def with_row_id(df: DataFrame, id_col: str, chunk_rows: int = DEFAULT_CHUNK_ROWS
     return numbered.select(
         natural_key(*[F.col(c) for c in cols], F.col("_copy_no")).alias(id_col), *cols
     )
+
+
+def with_row_id_of_stored(df: DataFrame, id_col: str, max_repeated: int = BROADCAST_KEYS) -> DataFrame:
+    """:func:`with_row_id` of a stored ``df``, which is read several times; gives the same ids.
+
+    Only rows whose hash occurs more than once are shuffled whole.  All are, if more than
+    ``max_repeated`` hashes do.
+    """
+    cols = df.columns
+    scratch_root(df.sparkSession)
+    row_hash = natural_key(*[F.col(c) for c in cols]).alias("_hash")
+    repeated = (
+        df.groupBy(row_hash).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1).select("_hash").checkpoint()
+    )
+    found = repeated.count()
+    if found > max_repeated:
+        return with_row_id(df, id_col)
+    first_copy = natural_key(*[F.col(c) for c in cols], F.lit(1).cast("long")).alias(id_col)
+    if not found:
+        return df.select(first_copy, *cols)
+    hashed, repeated = df.select("*", row_hash), F.broadcast(repeated)
+    single = hashed.join(repeated, "_hash", "left_anti").select(first_copy, *cols)
+    several = with_row_id(hashed.join(repeated, "_hash", "left_semi").select(*cols), id_col)
+    return single.unionByName(several.checkpoint())

@@ -34,26 +34,21 @@ from __future__ import annotations
 import os
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from touchline import schemas
-from touchline.operators.cleaning import typed_fixture_rows, typed_squad_rows
 from touchline.operators.keys import competition_id, season_id
 from touchline.operators.model import (
     LeagueModel,
     equipe_of_keys,
     joueur_table,
-    keyed_home_matches,
-    keyed_players,
     match_table,
     resultatmatch_table,
     statistiquejoueur_table,
-    team_keys,
 )
-from touchline.plans.load import validate_newest
+from touchline.plans.load import loadable_rows
 from touchline.operators.joins import checked_broadcast
 from touchline.session import temporary_folder
 from touchline.sources.partitioned import (
@@ -119,18 +114,10 @@ def _merge_batch(spark: SparkSession, squad_batch: DataFrame, fixture_batch: Dat
             merged[name] = spark.read.schema(tagged_schema(schema)).parquet(path)
         squads = merged["squad_rows"].drop(BATCH_COL)
         fixtures = merged["fixture_rows"].drop(BATCH_COL)
-        clean_f = typed_fixture_rows(fixtures)
-        teams = team_keys(clean_f).persist(StorageLevel.MEMORY_AND_DISK)
-        players = keyed_players(typed_squad_rows(squads)).persist(StorageLevel.MEMORY_AND_DISK)
-        home = keyed_home_matches(clean_f).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            validate_newest(squads, fixtures, teams)
-            for name, df in _model_of_league_seasons(teams, players, home).items():
+        with loadable_rows(squads, fixtures) as rows:
+            for name, df in _model_of_league_seasons(*rows).items():
                 typed = [F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.MODEL_TABLES[name].fields]
                 write_partitions(df.select(*typed, *LEAGUE_SEASON), _model_path(store_dir, name), touched)
-        finally:
-            for df in (home, players, teams):
-                df.unpersist()
         for name in ("squad_rows", "fixture_rows"):
             write_partitions(merged[name], _staging_path(store_dir, name), touched)
 
