@@ -96,6 +96,21 @@ def test_chart_series_follows_results(spark, small_dir):
         assert got == expected, name
 
 
+def test_chart_series_adds_player_totals_once_and_keeps_nothing_cached(spark, small_dir, monkeypatch):
+    model = model_jobs.stored_model(spark, small_dir)
+    plans, number = [], reports.with_positions
+
+    def numbered(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return number(df)
+
+    monkeypatch.setattr(reports, "with_positions", numbered)
+    before = set(spark.sparkContext._jsc.getPersistentRDDs())
+    assert reports.chart_series(model).count() > 0
+    assert sum("InMemoryTableScan" in p for p in plans) == 3
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= before
+
+
 def test_positions_over_many_partitions(spark):
     df = spark.range(0, 1000, numPartitions=7).select((F.col("id") * 7919 % 1000).alias("v")).orderBy("v")
     got = [(r.position, r.v) for r in reports.with_positions(df).collect()]

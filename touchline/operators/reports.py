@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from touchline.operators import analyses as A
 from touchline.operators.model import LeagueModel
+from touchline.session import scratch_root
 
 # Analysis -> (label column, measures) of the dashboard's bar charts.
 CHARTS = {
@@ -34,11 +35,12 @@ CHARTS = {
 def with_positions(sorted_df: DataFrame, col: str = "position") -> DataFrame:
     """``sorted_df`` (the output of an orderBy) with 1-based positions in its order.
 
-    The frame is persisted so that counting and numbering see the same partitions.
+    The frame is checkpointed so that counting and numbering see the same partitions.
     """
+    scratch_root(sorted_df.sparkSession)
     tagged = sorted_df.select(
         "*", F.spark_partition_id().alias("_pid"), F.monotonically_increasing_id().alias("_mid")
-    ).persist(StorageLevel.MEMORY_AND_DISK)
+    ).checkpoint()
     per_part = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
     before = F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))
     offsets = per_part.select("_pid", "_first", F.coalesce(before, F.lit(0)).alias("_offset"))
@@ -50,18 +52,25 @@ def with_positions(sorted_df: DataFrame, col: str = "position") -> DataFrame:
 
 
 def chart_series(model: LeagueModel) -> DataFrame:
-    """Long-form (analysis, position, label, series, value) behind every bar chart."""
+    """Long-form (analysis, position, label, series, value) behind every bar chart.
+
+    The player rankings find the persisted totals by their equal plan.
+    """
     parts = []
-    for name, (label, measures) in CHARTS.items():
-        result = with_positions(getattr(A, name)(model))
-        parts.append(
-            result.select(
-                F.lit(name).alias("analysis"), "position", F.col(label).alias("label"),
-                F.inline(F.array(*[
-                    F.struct(F.lit(m).alias("series"), F.col(m).cast("double").alias("value")) for m in measures
-                ])),
+    totals = A.player_totals(model).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        for name, (label, measures) in CHARTS.items():
+            result = with_positions(getattr(A, name)(model))
+            parts.append(
+                result.select(
+                    F.lit(name).alias("analysis"), "position", F.col(label).alias("label"),
+                    F.inline(F.array(*[
+                        F.struct(F.lit(m).alias("series"), F.col(m).cast("double").alias("value")) for m in measures
+                    ])),
+                )
             )
-        )
+    finally:
+        totals.unpersist()
     return reduce(DataFrame.unionByName, parts)
 
 
