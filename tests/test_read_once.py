@@ -24,3 +24,15 @@ def test_stored_tables_are_compared_in_one_pass(spark, small_dir):
     result = report_jobs.model_roundtrip(spark, small_dir)
     assert "replicaterows" not in result._jdf.queryExecution().optimizedPlan().toString().lower()
     assert all(r.same for r in result.collect())
+
+
+def test_first_listings_are_written_where_the_snapshot_holds_them(spark, small_dir, monkeypatch):
+    gathered, write = [], fetch_snapshots.write_partitions
+
+    def noted(df, path, groups=None, already=False):
+        gathered.append(already)
+        write(df, path, groups, already)
+
+    monkeypatch.setattr(fetch_snapshots, "write_partitions", noted)
+    assert stream_jobs.staging_ingest_stream(spark, small_dir).count() > 0
+    assert gathered == [False, True]
